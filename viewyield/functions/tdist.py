@@ -18,6 +18,7 @@ that read as 0.
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,23 +70,42 @@ def precision_pvalue(mean="cpm_avg", sd="sd", n="n", threshold_pct: float = 10)
     )
 
 
-def t_quantile(prob: float, df, iterations: int = 120) -> Column:
-    """Upper ``prob`` quantile (0.5 < prob < 1) of the t distribution, by bisection.
+def _expansion_estimate(x: float, v: Column) -> Column:
+    """Abramowitz and Stegun 26.7.5: t quantile from the normal quantile ``x``."""
+    g1 = (x ** 3 + x) / 4
+    g2 = (5 * x ** 5 + 16 * x ** 3 + 3 * x) / 96
+    g3 = (3 * x ** 7 + 19 * x ** 5 + 17 * x ** 3 - 15 * x) / 384
+    g4 = (79 * x ** 9 + 776 * x ** 7 + 1482 * x ** 5 - 1920 * x ** 3 - 945 * x) / 92160
+    return (F.lit(x) + F.lit(g1) / v + F.lit(g2) / F.pow(v, 2) + F.lit(g3) / F.pow(v, 3)
+            + F.lit(g4) / F.pow(v, 4))
 
-    Meant for a handful of distinct degrees of freedom, joined back to the
-    rows afterwards; each evaluation runs the tail series ``iterations`` times.
+
+def t_quantile(prob: float, df, iterations: int = 56) -> Column:
+    """Upper ``prob`` quantile (0.5 < prob <= 0.9995) of the t distribution.
+
+    One and two degrees of freedom have closed forms. Otherwise the series
+    expansion in the normal quantile gives a start that is refined by
+    bisection of the exact tail between the normal quantile (a lower bound)
+    and twice the start. Meant for a table of distinct degrees of freedom that
+    is joined back to the rows afterwards.
     """
-    if not 0.5 < prob < 1.0:
-        raise ValueError("prob must lie strictly between 0.5 and 1")
+    if not 0.5 < prob <= 0.9995:
+        raise ValueError("prob must lie in (0.5, 0.9995]")
+    x = NormalDist().inv_cdf(prob)
     target = F.lit(2.0 * (1.0 - prob))
     v = _col(df)
-    start = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0e4).alias("hi"))
+    vd = v.cast("double")
+    one_df = F.lit(math.tan(math.pi * (prob - 0.5)))
+    two_df = F.lit((2 * prob - 1) / math.sqrt(2 * prob * (1 - prob)))
+    est = _expansion_estimate(x, vd)
+    start = F.struct(F.lit(x).alias("lo"), (F.lit(2.0) * est + F.lit(1.0)).alias("hi"))
 
     def step(acc, _i):
         mid = (acc["lo"] + acc["hi"]) / 2
-        above = t_two_sided_pvalue(mid, v) > target
-        return F.struct(F.when(above, mid).otherwise(acc["lo"]).alias("lo"),
-                        F.when(above, acc["hi"]).otherwise(mid).alias("hi"))
+        return F.when(t_two_sided_pvalue(mid, v) > target,
+                      F.struct(mid.alias("lo"), acc["hi"].alias("hi"))) \
+            .otherwise(F.struct(acc["lo"].alias("lo"), mid.alias("hi")))
 
     bounds = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, step)
-    return F.when(v >= 1, (bounds["lo"] + bounds["hi"]) / 2)
+    return (F.when(v == 1, one_df).when(v == 2, two_df)
+            .when(v >= 3, (bounds["lo"] + bounds["hi"]) / 2))

@@ -134,3 +134,203 @@ REVENUE_CONSERVATION_CHECK_SQL = f"""WITH {attribution_ctes()}, parts AS (
 )
 SELECT *, abs(total_revenue - attributed_revenue - orphan_revenue) <= 1e-6 * greatest(1, total_revenue) AS balanced
 FROM parts"""
+
+
+REVENUE_PER_VIEW_SCORED = f"""{attribution_ctes()}, flagship AS (
+  SELECT item_id, cpm_avg, sd, n FROM item_stats WHERE cpm_avg > 0 AND n > 30
+)"""
+
+
+def reliable_items_report_sql(threshold: float = 10) -> str:
+    return f"""WITH {REVENUE_PER_VIEW_SCORED}, scored AS (
+  SELECT *, {pvalue_sql('cpm_avg', 'sd', 'n', threshold)} AS pvalue FROM flagship
+)
+SELECT item_id, cpm_avg, sd, n, round(pvalue, 4) AS pvalue FROM scored WHERE pvalue < 0.10"""
+
+
+def reliable_items_enriched_sql(threshold: float = 10) -> str:
+    return f"""WITH r AS ({reliable_items_report_sql(threshold)})
+SELECT r.item_id, i.name, i.category_id, r.cpm_avg, r.sd, r.n, r.pvalue
+FROM r LEFT JOIN item_dict i ON r.item_id = i.id"""
+
+
+DAILY_CPM_ENRICHED_SQL = """SELECT d.item_id, d.day, d.cpm, i.name, i.category_id
+FROM daily_cpm d LEFT JOIN item_dict i ON d.item_id = i.id"""
+
+
+def daily_ctes(threshold: float = 10) -> str:
+    offers = ", ".join(f"o.{k}_{v}" for v in ("all", "15", "30", "45") for k in ("bid", "fee"))
+    not_null = " AND ".join(
+        f"{c} IS NOT NULL" for c in ["r.name", "r.category_id", "r.cpm_avg", "r.sd", "r.n", "r.pvalue"]
+        + [f"o.{k}_{v}" for v in ("all", "15", "30", "45") for k in ("bid", "fee")]
+        + ["o.bid_se", "o.fee_fe", "o.item_id"])
+    return f"""daily_stats AS (
+  SELECT d.item_id, i.name, i.category_id, AVG(d.cpm) AS cpm_avg, STDDEV_SAMP(d.cpm) AS sd,
+         COUNT(*) AS n, list_sort(list(d.cpm) FILTER (WHERE d.cpm IS NOT NULL)) AS cpm_array
+  FROM daily_cpm d LEFT JOIN item_dict i ON d.item_id = i.id
+  GROUP BY d.item_id, i.name, i.category_id
+  HAVING COUNT(*) = 21 AND AVG(d.cpm) > 0
+), daily_scored AS (
+  SELECT *, {pvalue_sql('cpm_avg', 'sd', 'n', threshold)} AS pvalue FROM daily_stats
+), daily_rel AS (
+  SELECT item_id, name, category_id, cpm_avg, sd, n, round(pvalue, 4) AS pvalue
+  FROM daily_scored WHERE pvalue < 0.10
+), counts AS (
+  SELECT category_id, COUNT(*) AS n_items FROM daily_rel
+  WHERE name IS NOT NULL AND category_id IS NOT NULL GROUP BY category_id
+), cut AS (
+  SELECT quantile_cont(n_items, 0.85) AS q FROM counts
+), top_items AS (
+  SELECT item_id, name, category_id, cpm_avg, pvalue FROM daily_rel
+  WHERE category_id IN (SELECT c.category_id FROM counts c, cut WHERE c.n_items > cut.q)
+), with_offers AS (
+  SELECT r.item_id, r.name, r.category_id, r.cpm_avg, r.sd, r.n, r.pvalue, {offers}, o.bid_se, o.fee_fe
+  FROM daily_rel r LEFT JOIN offer_features o ON r.item_id = o.item_id
+  WHERE {not_null}
+)"""
+
+
+DAILY_ITEM_STATS_SQL = f"WITH {daily_ctes()} SELECT item_id, name, category_id, cpm_avg, sd, n, cpm_array FROM daily_stats"
+
+
+def daily_reliable_items_sql(threshold: float = 10) -> str:
+    return f"WITH {daily_ctes(threshold)} SELECT * FROM daily_rel"
+
+
+def reliable_items_per_category_sql(threshold: float = 10) -> str:
+    return f"WITH {daily_ctes(threshold)} SELECT * FROM counts"
+
+
+def top_category_items_sql(threshold: float = 10) -> str:
+    return f"WITH {daily_ctes(threshold)} SELECT * FROM top_items"
+
+
+def category_cpm_density_sql(threshold: float = 10) -> str:
+    return f"""WITH {daily_ctes(threshold)}, vals AS (
+  SELECT category_id AS g, cpm_avg AS v FROM top_items
+), grp AS (
+  SELECT g, COUNT(*) AS m, stddev_samp(v) AS sd,
+         quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr, any_value(v) AS first_v
+  FROM vals GROUP BY g HAVING COUNT(*) >= 2
+), bw AS (
+  SELECT g, m, 0.9 * (CASE WHEN least(sd, iqr / 1.34) > 0 THEN least(sd, iqr / 1.34)
+                           WHEN sd > 0 THEN sd WHEN abs(first_v) > 0 THEN abs(first_v) ELSE 1.0 END)
+               * pow(m, -0.2) AS h
+  FROM grp
+), kept AS (
+  SELECT vals.g, vals.v, bw.m, bw.h FROM vals JOIN bw USING (g)
+), bounds AS (
+  SELECT min(v) AS lo, max(v) AS hi FROM kept
+), grid AS (
+  SELECT k AS point, lo + k * (CASE WHEN hi > lo THEN (hi - lo) / 511 ELSE 0 END) AS x
+  FROM range(0, 512) t(k), bounds
+)
+SELECT kept.g AS category_id, CAST(grid.point AS INTEGER) AS point, grid.x,
+       sum(exp(-0.5 * ((grid.x - kept.v) / kept.h) ^ 2) / sqrt(2 * pi()) / kept.h) / max(kept.m) AS density
+FROM kept, grid GROUP BY kept.g, grid.point, grid.x"""
+
+
+def reliable_items_with_offers_sql(threshold: float = 10) -> str:
+    return f"WITH {daily_ctes(threshold)} SELECT * FROM with_offers"
+
+
+def _long_offers() -> str:
+    return " UNION ALL ".join(
+        f"SELECT cpm_avg, '{v}' AS variant, bid_{v} AS bid, fee_{v} AS fee FROM with_offers"
+        for v in ("all", "15", "30", "45"))
+
+
+def offer_blend_correlation_curve_sql(threshold: float = 10) -> str:
+    return f"""WITH {daily_ctes(threshold)}, long AS ({_long_offers()}),
+grid AS (SELECT k / 10.0 AS coef FROM range(0, 1001) t(k)),
+variants AS (SELECT * FROM (VALUES ('all'), ('15'), ('30'), ('45')) v(variant))
+SELECT g.coef, v.variant,
+       CASE WHEN COUNT(l.cpm_avg) >= 2 AND var_samp(l.cpm_avg) > 0 AND var_samp(l.bid * g.coef + l.fee) > 0
+            THEN corr(l.cpm_avg, l.bid * g.coef + l.fee) END AS corr
+FROM grid g CROSS JOIN variants v LEFT JOIN long l ON l.variant = v.variant
+GROUP BY g.coef, v.variant"""
+
+
+def best_blend_coefficient_sql(threshold: float = 10) -> str:
+    return f"""WITH curve AS ({offer_blend_correlation_curve_sql(threshold)}),
+ranked AS (
+  SELECT variant, coef, corr, row_number() OVER (PARTITION BY variant ORDER BY corr DESC, coef) AS rn
+  FROM curve WHERE corr IS NOT NULL
+)
+SELECT v.variant, r.coef AS best_coef, r.corr AS best_corr
+FROM (SELECT DISTINCT variant FROM curve) v LEFT JOIN ranked r ON r.variant = v.variant AND r.rn = 1"""
+
+
+def blend_correlation_sql(threshold: float = 10) -> str:
+    return f"""WITH {daily_ctes(threshold)}
+SELECT COUNT(*) AS n_rows,
+       CASE WHEN COUNT(*) >= 2 AND var_samp(cpm_avg) > 0 AND var_samp(bid_se * 28 + fee_fe) > 0
+            THEN corr(cpm_avg, bid_se * 28 + fee_fe) END AS corr
+FROM with_offers"""
+
+
+def cpm_prediction_scatter_sql(threshold: float = 10) -> str:
+    return f"""WITH {daily_ctes(threshold)}
+SELECT item_id, cpm_avg, bid_se, fee_fe, bid_se * 28 + fee_fe AS cpm_predicted FROM with_offers"""
+
+
+SCORED_EXPORTS = f"scored AS (SELECT *, {pvalue_sql('cpm_avg', 'sd', 'n', 10)} AS pvalue FROM run_exports)"
+
+SCORE_RUN_EXPORTS_SQL = f"WITH {SCORED_EXPORTS} SELECT run_id, item_id, cpm_avg, sd, n, pvalue FROM scored"
+
+RELIABLE_RUN_EXPORTS_SQL = f"""WITH {SCORED_EXPORTS}
+SELECT run_id, item_id, cpm_avg, sd, n, round(pvalue, 4) AS pvalue FROM scored
+WHERE n > 30 AND pvalue < 0.10"""
+
+RELIABLE_COUNT_PER_RUN_SQL = f"""WITH {SCORED_EXPORTS}
+SELECT run_id, COUNT(*) AS n_items, COUNT(*) FILTER (WHERE pvalue < 0.05) AS n_reliable
+FROM scored GROUP BY run_id"""
+
+RUN_COMPARISON_SUMMARY_SQL = f"""WITH {SCORED_EXPORTS}
+SELECT r.run_id, CAST(10000777 AS BIGINT) AS item_id, coalesce(s.n_rel, 0) AS n_reliable, p.cpm_avg, p.pvalue
+FROM run_params r
+LEFT JOIN (SELECT run_id, COUNT(*) FILTER (WHERE pvalue < 0.05) AS n_rel FROM scored GROUP BY run_id) s
+  ON s.run_id = r.run_id
+LEFT JOIN (SELECT run_id, cpm_avg, pvalue FROM scored WHERE item_id = 10000777) p ON p.run_id = r.run_id
+WHERE r.run_id BETWEEN 72 AND 89"""
+
+PROBE_ITEM_BY_RUN_SQL = f"""WITH {SCORED_EXPORTS}
+SELECT r.run_id, r.start_date, r.end_date, r.n_groups, p.cpm_avg, p.n, p.pvalue
+FROM run_params r LEFT JOIN (SELECT * FROM scored WHERE item_id = 10000777) p ON p.run_id = r.run_id"""
+
+SHORTEST_RELIABLE_RANGE_SQL = f"""WITH {SCORED_EXPORTS}, ranked AS (
+  SELECT s.item_id, r.n_groups, CAST(r.end_date - r.start_date + 1 AS INTEGER) AS min_days, s.run_id,
+         row_number() OVER (PARTITION BY s.item_id, r.n_groups
+                            ORDER BY r.end_date - r.start_date, s.run_id) AS rn
+  FROM scored s JOIN run_params r ON s.run_id = r.run_id WHERE s.pvalue < 0.05
+)
+SELECT item_id, n_groups, min_days, run_id FROM ranked WHERE rn = 1"""
+
+
+def run_matrix_sql(value: str, digits: int) -> str:
+    cols = ", ".join(f"max(CASE WHEN pos // 6 = {j} THEN round(v, {digits}) END) AS V{j + 1}" for j in range(3))
+    return f"""WITH {SCORED_EXPORTS}, probe AS (
+  SELECT r.run_id, s.{value} AS v, row_number() OVER (ORDER BY r.run_id) - 1 AS pos
+  FROM run_params r LEFT JOIN scored s ON s.run_id = r.run_id AND s.item_id = 10000777
+  WHERE r.run_id BETWEEN 72 AND 89
+)
+SELECT CAST(pos % 6 + 1 AS INTEGER) AS "row", {cols} FROM probe GROUP BY 1 ORDER BY 1"""
+
+
+RUN_PVALUE_MATRIX_SQL = run_matrix_sql("pvalue", 4)
+
+RUN_CPM_MATRIX_SQL = run_matrix_sql("cpm_avg", 2)
+
+STATS_CSV_ROUNDTRIP_SQL = "SELECT run_id, item_id, cpm_avg, sd, n FROM run_exports"
+
+RELIABLE_ITEMS_REPORT_SQL = reliable_items_report_sql()
+RELIABLE_ITEMS_ENRICHED_SQL = reliable_items_enriched_sql()
+DAILY_RELIABLE_ITEMS_SQL = daily_reliable_items_sql()
+RELIABLE_ITEMS_PER_CATEGORY_SQL = reliable_items_per_category_sql()
+TOP_CATEGORY_ITEMS_SQL = top_category_items_sql()
+CATEGORY_CPM_DENSITY_SQL = category_cpm_density_sql()
+RELIABLE_ITEMS_WITH_OFFERS_SQL = reliable_items_with_offers_sql()
+OFFER_BLEND_CORRELATION_CURVE_SQL = offer_blend_correlation_curve_sql()
+BEST_BLEND_COEFFICIENT_SQL = best_blend_coefficient_sql()
+BLEND_CORRELATION_SQL = blend_correlation_sql()
+CPM_PREDICTION_SCATTER_SQL = cpm_prediction_scatter_sql()
