@@ -7,36 +7,36 @@ from tests.conftest import data_dir
 from viewyield.plans import profiles, reliability, runs
 from viewyield.plans import reference_sql as R
 
-# Threshold 30 selects daily-variant products on these tables; 10 selects none.
+# Threshold 60 selects daily-variant products on these small tables; 10 selects none.
 CASES = [
     ("daily_cpm_enriched", reliability.daily_cpm_enriched, R.DAILY_CPM_ENRICHED_SQL),
     ("daily_item_stats", reliability.daily_item_stats, R.DAILY_ITEM_STATS_SQL),
     ("daily_reliable_items", reliability.daily_reliable_items, R.DAILY_RELIABLE_ITEMS_SQL),
-    ("daily_reliable_items_30", partial(reliability.daily_reliable_items, threshold_pct=30),
-     R.daily_reliable_items_sql(30)),
+    ("daily_reliable_items_60", partial(reliability.daily_reliable_items, threshold_pct=60),
+     R.daily_reliable_items_sql(60)),
     ("reliable_items_report", reliability.reliable_items_report, R.RELIABLE_ITEMS_REPORT_SQL),
-    ("reliable_items_report_30", partial(reliability.reliable_items_report, threshold_pct=30),
-     R.reliable_items_report_sql(30)),
-    ("reliable_items_enriched_30", partial(reliability.reliable_items_enriched, threshold_pct=30),
-     R.reliable_items_enriched_sql(30)),
-    ("reliable_items_per_category_30", partial(profiles.reliable_items_per_category, threshold_pct=30),
-     R.reliable_items_per_category_sql(30)),
-    ("top_category_items_30", partial(profiles.top_category_items, threshold_pct=30),
-     R.top_category_items_sql(30)),
-    ("category_cpm_density_30", partial(profiles.category_cpm_density, threshold_pct=30),
-     R.category_cpm_density_sql(30)),
-    ("reliable_items_with_offers_30", partial(profiles.reliable_items_with_offers, threshold_pct=30),
-     R.reliable_items_with_offers_sql(30)),
-    ("offer_blend_correlation_curve_30", partial(profiles.offer_blend_correlation_curve, threshold_pct=30),
-     R.offer_blend_correlation_curve_sql(30)),
+    ("reliable_items_report_60", partial(reliability.reliable_items_report, threshold_pct=60),
+     R.reliable_items_report_sql(60)),
+    ("reliable_items_enriched_60", partial(reliability.reliable_items_enriched, threshold_pct=60),
+     R.reliable_items_enriched_sql(60)),
+    ("reliable_items_per_category_60", partial(profiles.reliable_items_per_category, threshold_pct=60),
+     R.reliable_items_per_category_sql(60)),
+    ("top_category_items_60", partial(profiles.top_category_items, threshold_pct=60),
+     R.top_category_items_sql(60)),
+    ("category_cpm_density_60", partial(profiles.category_cpm_density, threshold_pct=60),
+     R.category_cpm_density_sql(60)),
+    ("reliable_items_with_offers_60", partial(profiles.reliable_items_with_offers, threshold_pct=60),
+     R.reliable_items_with_offers_sql(60)),
+    ("offer_blend_correlation_curve_60", partial(profiles.offer_blend_correlation_curve, threshold_pct=60),
+     R.offer_blend_correlation_curve_sql(60)),
     ("offer_blend_correlation_curve", profiles.offer_blend_correlation_curve,
      R.OFFER_BLEND_CORRELATION_CURVE_SQL),
-    ("best_blend_coefficient_30", partial(profiles.best_blend_coefficient, threshold_pct=30),
-     R.best_blend_coefficient_sql(30)),
-    ("blend_correlation_30", partial(profiles.blend_correlation, threshold_pct=30),
-     R.blend_correlation_sql(30)),
-    ("cpm_prediction_scatter_30", partial(profiles.cpm_prediction_scatter, threshold_pct=30),
-     R.cpm_prediction_scatter_sql(30)),
+    ("best_blend_coefficient_60", partial(profiles.best_blend_coefficient, threshold_pct=60),
+     R.best_blend_coefficient_sql(60)),
+    ("blend_correlation_60", partial(profiles.blend_correlation, threshold_pct=60),
+     R.blend_correlation_sql(60)),
+    ("cpm_prediction_scatter_60", partial(profiles.cpm_prediction_scatter, threshold_pct=60),
+     R.cpm_prediction_scatter_sql(60)),
     ("score_run_exports", runs.score_run_exports, R.SCORE_RUN_EXPORTS_SQL),
     ("reliable_run_exports", runs.reliable_run_exports, R.RELIABLE_RUN_EXPORTS_SQL),
     ("reliable_count_per_run", runs.reliable_count_per_run, R.RELIABLE_COUNT_PER_RUN_SQL),
