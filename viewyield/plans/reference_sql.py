@@ -334,3 +334,96 @@ OFFER_BLEND_CORRELATION_CURVE_SQL = offer_blend_correlation_curve_sql()
 BEST_BLEND_COEFFICIENT_SQL = best_blend_coefficient_sql()
 BLEND_CORRELATION_SQL = blend_correlation_sql()
 CPM_PREDICTION_SCATTER_SQL = cpm_prediction_scatter_sql()
+
+
+def view_clean_flag(span: str | None = None) -> str:
+    cond = (f"user_key IS NOT NULL AND user_key <> '' AND regexp_matches(user_key, {NUMERIC}) "
+            f"AND status = '200' AND starts_with(vhost, 'shop.example.') AND {item_sql('request')} > 0")
+    return f"coalesce({cond}, false)"
+
+
+def click_kept_flag(action: bool) -> str:
+    cond = ("coalesce(fraud_flag, 0) = 0 AND state = 1 AND user_key IS NOT NULL AND user_key <> '' "
+            f"AND item_id > 0 AND placement IN {PLACEMENTS}")
+    if action:
+        cond += " AND coalesce(type_id, 0) = 0"
+    return f"coalesce({cond}, false)"
+
+
+HOURLY_VIEW_SLICE_SQL = "SELECT * FROM page_views WHERE day = DATE '2025-11-10' AND hour = 3"
+
+DISTINCT_SUCCESSFUL_USERS_SQL = """SELECT DISTINCT user_key FROM page_views
+WHERE day = DATE '2025-11-10' AND hour = 3 AND status = '200' AND user_key IS NOT NULL"""
+
+BUCKET_BALANCE_AUDIT_SQL = f"""SELECT {bucket_sql('user_key', 90)} AS bucket, COUNT(*) AS n_users
+FROM ({DISTINCT_SUCCESSFUL_USERS_SQL}) GROUP BY 1"""
+
+ORPHAN_USER_TRACE_SQL = """SELECT * FROM page_views
+WHERE day = DATE '2025-11-15' AND user_key = '1000000011600000000'"""
+
+_ORPHAN_DAY = "DATE '2025-11-15' AND DATE '2025-11-15'"
+
+ORPHAN_CLICK_AUDIT_SQL = f"""WITH {clean_views_cte(_ORPHAN_DAY)}, {clean_clicks_ctes(_ORPHAN_DAY)}
+SELECT m.user_key, m.item_id, m.cpc_revenue, m.cpa_revenue FROM merged m
+WHERE NOT EXISTS (SELECT 1 FROM clean_views v WHERE v.user_key = m.user_key AND v.item_id = m.item_id)"""
+
+ORPHAN_REVENUE_SHARE_SQL = f"""WITH {attribution_ctes()}, flagged AS (
+  SELECT m.*, v.user_key IS NULL AS orphan FROM merged m
+  LEFT JOIN view_pairs v ON v.user_key = m.user_key AND v.item_id = m.item_id
+)
+SELECT COUNT(*) AS revenue_pairs, COUNT(*) FILTER (WHERE orphan) AS orphan_pairs,
+       CASE WHEN COUNT(*) > 0 THEN COUNT(*) FILTER (WHERE orphan) / COUNT(*) END AS orphan_share,
+       coalesce(SUM(CASE WHEN orphan THEN coalesce(cpc_revenue, 0) + coalesce(cpa_revenue, 0) END), 0)
+         AS orphan_revenue
+FROM flagged"""
+
+ORPHAN_PAIRS_BY_REASON_SQL = f"""WITH {attribution_ctes()}, orphans AS (
+  SELECT m.* FROM merged m
+  WHERE NOT EXISTS (SELECT 1 FROM view_pairs v WHERE v.user_key = m.user_key AND v.item_id = m.item_id)
+), users AS (
+  SELECT user_key, bool_or({view_clean_flag()}) AS has_clean FROM page_views
+  WHERE day BETWEEN {SPAN} GROUP BY user_key
+)
+SELECT reason, COUNT(*) AS pairs, SUM(revenue) AS revenue FROM (
+  SELECT CASE WHEN NOT coalesce(regexp_matches(o.user_key, {NUMERIC}), false) THEN 'user_not_numeric'
+              WHEN u.user_key IS NULL THEN 'user_no_rows'
+              WHEN NOT u.has_clean THEN 'user_no_clean_view'
+              ELSE 'other_items_only' END AS reason,
+         coalesce(o.cpc_revenue, 0) + coalesce(o.cpa_revenue, 0) AS revenue
+  FROM orphans o LEFT JOIN users u ON u.user_key = o.user_key
+) GROUP BY reason"""
+
+ITEM_DAILY_VIEWS_REVENUE_SQL = f"""WITH {clean_views_cte()}, {clean_clicks_ctes()}, rows_ AS (
+  SELECT item_id, day, 1 AS v, NULL::DOUBLE AS r FROM clean_views
+  UNION ALL SELECT item_id, day, 0, revenue FROM cpc
+  UNION ALL SELECT item_id, day, 0, revenue FROM cpa
+)
+SELECT item_id, day, CAST(SUM(v) AS BIGINT) AS views, coalesce(SUM(r), 0) AS revenue
+FROM rows_ GROUP BY item_id, day"""
+
+DAILY_TRAFFIC_SUMMARY_SQL = f"""WITH {clean_views_cte()}, {clean_clicks_ctes()},
+cal AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2025-09-01', DATE '2025-11-30', INTERVAL 1 DAY) t(d)),
+v AS (SELECT day, COUNT(*) AS n FROM clean_views GROUP BY day),
+c AS (SELECT day, COUNT(*) AS n, SUM(revenue) AS r FROM cpc GROUP BY day),
+a AS (SELECT day, COUNT(*) AS n, SUM(revenue) AS r FROM cpa GROUP BY day)
+SELECT cal.day, coalesce(v.n, 0) AS views, coalesce(c.n, 0) AS cpc_clicks, coalesce(a.n, 0) AS cpa_clicks,
+       coalesce(c.r, 0) AS cpc_revenue, coalesce(a.r, 0) AS cpa_revenue
+FROM cal LEFT JOIN v USING (day) LEFT JOIN c USING (day) LEFT JOIN a USING (day)"""
+
+LOG_QUALITY_REPORT_SQL = f"""SELECT 'page_views' AS log, day, COUNT(*) AS "rows",
+  COUNT(*) FILTER (WHERE user_key IS NULL OR user_key = '' OR NOT regexp_matches(user_key, {NUMERIC})) AS bad_user,
+  COUNT(*) FILTER (WHERE NOT coalesce({item_sql('request')} > 0, false)) AS bad_item,
+  COUNT(*) FILTER (WHERE NOT {view_clean_flag()}) AS rejected
+FROM page_views GROUP BY day
+UNION ALL
+SELECT 'cpc_clicks', day, COUNT(*),
+  COUNT(*) FILTER (WHERE user_key IS NULL OR user_key = ''),
+  COUNT(*) FILTER (WHERE item_id IS NULL OR item_id <= 0),
+  COUNT(*) FILTER (WHERE NOT {click_kept_flag(False)})
+FROM cpc_clicks GROUP BY day
+UNION ALL
+SELECT 'cpa_clicks', day, COUNT(*),
+  COUNT(*) FILTER (WHERE user_key IS NULL OR user_key = ''),
+  COUNT(*) FILTER (WHERE item_id IS NULL OR item_id <= 0),
+  COUNT(*) FILTER (WHERE NOT {click_kept_flag(True)})
+FROM cpa_clicks GROUP BY day"""
