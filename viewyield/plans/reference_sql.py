@@ -427,3 +427,51 @@ SELECT 'cpa_clicks', day, COUNT(*),
   COUNT(*) FILTER (WHERE item_id IS NULL OR item_id <= 0),
   COUNT(*) FILTER (WHERE NOT {click_kept_flag(True)})
 FROM cpa_clicks GROUP BY day"""
+
+
+def sweep_ctes(min_n: int = 5) -> str:
+    everything = "DATE '1900-01-01' AND DATE '2999-12-31'"
+    return f"""{clean_views_cte(everything)}, {clean_clicks_ctes(everything)},
+vp AS (
+  SELECT r.run_id, v.user_key, v.item_id, {bucket_sql('v.user_key', 'r.n_groups')} AS bucket, COUNT(*) AS n_views
+  FROM run_params r JOIN clean_views v ON v.day BETWEEN r.start_date AND r.end_date
+  GROUP BY r.run_id, v.user_key, v.item_id, r.n_groups
+), cp AS (
+  SELECT r.run_id, c.user_key, c.item_id, SUM(c.revenue) AS cpc_revenue
+  FROM run_params r JOIN cpc c ON c.day BETWEEN r.start_date AND r.end_date
+  GROUP BY r.run_id, c.user_key, c.item_id
+), ap AS (
+  SELECT r.run_id, a.user_key, a.item_id, SUM(a.revenue) AS cpa_revenue
+  FROM run_params r JOIN cpa a ON a.day BETWEEN r.start_date AND r.end_date
+  GROUP BY r.run_id, a.user_key, a.item_id
+), rb AS (
+  SELECT vp.run_id, vp.item_id, vp.bucket,
+         (SUM(coalesce(ap.cpa_revenue, 0)) + SUM(coalesce(cp.cpc_revenue, 0))) / SUM(vp.n_views) AS cpm
+  FROM vp
+  LEFT JOIN cp ON cp.run_id = vp.run_id AND cp.user_key = vp.user_key AND cp.item_id = vp.item_id
+  LEFT JOIN ap ON ap.run_id = vp.run_id AND ap.user_key = vp.user_key AND ap.item_id = vp.item_id
+  GROUP BY vp.run_id, vp.item_id, vp.bucket
+), sweep AS (
+  SELECT rb.run_id, r.start_date, r.end_date, rb.item_id, AVG(cpm) AS cpm_avg, COUNT(*) AS n,
+         STDDEV_SAMP(cpm) AS sd
+  FROM rb JOIN run_params r ON r.run_id = rb.run_id
+  GROUP BY rb.run_id, r.start_date, r.end_date, rb.item_id
+  HAVING AVG(cpm) > 0 AND COUNT(*) > {min_n}
+), sweep_scored AS (
+  SELECT *, {pvalue_sql('cpm_avg', 'sd', 'n', 10)} AS pvalue FROM sweep
+)"""
+
+
+PARAMETER_SWEEP_STATS_SQL = f"WITH {sweep_ctes()} SELECT run_id, start_date, end_date, item_id, cpm_avg, n, sd FROM sweep"
+
+SWEEP_RELIABLE_COUNTS_SQL = f"""WITH {sweep_ctes()}
+SELECT r.run_id, r.start_date, r.end_date, r.n_groups,
+       CAST(coalesce(s.n_items, 0) AS BIGINT) AS n_items, CAST(coalesce(s.n_reliable, 0) AS BIGINT) AS n_reliable
+FROM run_params r LEFT JOIN (
+  SELECT run_id, COUNT(*) AS n_items, COUNT(*) FILTER (WHERE pvalue < 0.05) AS n_reliable
+  FROM sweep_scored GROUP BY run_id
+) s ON s.run_id = r.run_id"""
+
+SWEEP_PROBE_SUMMARY_SQL = f"""WITH {sweep_ctes()}
+SELECT r.run_id, p.cpm_avg, p.n, p.sd, p.pvalue
+FROM run_params r LEFT JOIN (SELECT * FROM sweep_scored WHERE item_id = 10000777) p ON p.run_id = r.run_id"""
