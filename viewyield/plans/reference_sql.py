@@ -475,3 +475,46 @@ FROM run_params r LEFT JOIN (
 SWEEP_PROBE_SUMMARY_SQL = f"""WITH {sweep_ctes()}
 SELECT r.run_id, p.cpm_avg, p.n, p.sd, p.pvalue
 FROM run_params r LEFT JOIN (SELECT * FROM sweep_scored WHERE item_id = 10000777) p ON p.run_id = r.run_id"""
+
+
+_ALL_DAYS = "DATE '1900-01-01' AND DATE '2999-12-31'"
+
+VIEW_LOG_INGEST_SQL = f"""SELECT day, hour, ts, user_key, regexp_extract(request, '^([^?#]*)', 1) AS path,
+       {item_sql('request')} AS item_id
+FROM page_views WHERE {view_clean_flag()}"""
+
+CLICK_LOG_INGEST_SQL = f"""SELECT 'cpc' AS channel, click_id, day, ts, user_key, item_id, price * 30 / 100 AS revenue
+FROM cpc_clicks WHERE {click_kept_flag(False)}
+UNION ALL
+SELECT 'cpa', click_id, day, ts, user_key, item_id, offer_price * fee * 0.05
+FROM cpa_clicks WHERE {click_kept_flag(True)}"""
+
+DAILY_CPM_FROM_LOGS_SQL = f"""WITH {clean_views_cte()}, {clean_clicks_ctes()},
+vp AS (SELECT day, user_key, item_id, COUNT(*) AS n_views FROM clean_views GROUP BY ALL),
+cp AS (SELECT day, user_key, item_id, SUM(revenue) AS r FROM cpc GROUP BY ALL),
+ap AS (SELECT day, user_key, item_id, SUM(revenue) AS r FROM cpa GROUP BY ALL)
+SELECT vp.item_id, vp.day,
+       (SUM(coalesce(ap.r, 0)) + SUM(coalesce(cp.r, 0))) / SUM(vp.n_views) AS cpm,
+       SUM(vp.n_views) AS views, SUM(coalesce(ap.r, 0)) + SUM(coalesce(cp.r, 0)) AS revenue
+FROM vp LEFT JOIN cp USING (day, user_key, item_id) LEFT JOIN ap USING (day, user_key, item_id)
+GROUP BY vp.item_id, vp.day"""
+
+
+def _offer_avgs(col: str, alias: str, kept: str) -> str:
+    parts = [f"AVG({col}) AS {alias}_all"]
+    for n in (15, 30, 45):
+        parts.append(f"AVG(CASE WHEN day > DATE '2025-11-30' - INTERVAL {n} DAY THEN {col} END) AS {alias}_{n}")
+    parts.append(f"AVG(CASE WHEN {kept} THEN {col} END) AS {alias}_kept")
+    return ", ".join(parts)
+
+
+OFFER_FEATURES_BUILD_SQL = f"""WITH c AS (
+  SELECT item_id, {_offer_avgs('price * 30 / 100', 'bid', click_kept_flag(False))}
+  FROM cpc_clicks WHERE day BETWEEN {SPAN} AND item_id > 0 GROUP BY item_id
+), a AS (
+  SELECT item_id, {_offer_avgs('fee', 'fee', click_kept_flag(True))}
+  FROM cpa_clicks WHERE day BETWEEN {SPAN} AND item_id > 0 GROUP BY item_id
+)
+SELECT item_id, bid_all, fee_all, bid_15, fee_15, bid_30, fee_30, bid_45, fee_45,
+       bid_kept AS bid_se, fee_kept AS fee_fe
+FROM c FULL OUTER JOIN a USING (item_id)"""
