@@ -31,6 +31,10 @@ PATH_PATTERN = r"^([^?#]*)"
 # that follows a '/', found by a greedy scan with no end anchor.
 PRODUCT_ID_PATTERN = r"(?s)^/product.*/([0-9]+)"
 
+# The same product id read straight from the raw request: "[^?#]*" cannot
+# leave the path, so the last '/'-digit run found is the path's.
+REQUEST_PRODUCT_ID_PATTERN = r"^/product[^?#]*/([0-9]+)"
+
 # A base-10 integer with optional sign, white space allowed around it.
 INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 
@@ -63,6 +67,16 @@ def product_id(path="path") -> Column:
     return F.regexp_extract(_col(path), PRODUCT_ID_PATTERN, 1).try_cast("long")
 
 
+def request_product_id(request="request") -> Column:
+    """``product_id(request_path(request))`` with one regular expression.
+
+    Rows not starting with ``/product`` skip the expression.
+    """
+    r = _col(request)
+    return F.when(r.startswith("/product"),
+                  F.regexp_extract(r, REQUEST_PRODUCT_ID_PATTERN, 1).try_cast("long"))
+
+
 def bucket_of(user_key="user_key", n_groups=100, prefix_len: int = BUCKET_PREFIX_LEN) -> Column:
     """Deterministic user bucket: the key's first characters as an integer, modulo the group count.
 
@@ -76,10 +90,17 @@ def bucket_of(user_key="user_key", n_groups=100, prefix_len: int = BUCKET_PREFIX
 
 
 def view_kept(host_prefix: str = DESKTOP_HOST_PREFIX, status: str = OK_STATUS) -> Column:
-    """A successful desktop request by a valid user (before the product test)."""
-    return (valid_user("user_key")
-            & (F.col("status") == F.lit(status))
-            & F.col("vhost").startswith(host_prefix))
+    """A successful desktop request by a valid user for a product page.
+
+    Conjuncts run cheapest first; the pattern tests come last.
+    """
+    k = F.col("user_key")
+    return ((F.col("status") == F.lit(status))
+            & F.col("vhost").startswith(host_prefix)
+            & k.isNotNull() & (k != "")
+            & F.col("request").startswith("/product")
+            & is_numeric_key(k)
+            & (request_product_id("request") > 0))
 
 
 def _click_common(placements) -> Column:

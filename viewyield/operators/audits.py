@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewyield.config import ACCEPTED_PLACEMENTS, DESKTOP_HOST_PREFIX, OK_STATUS
-from viewyield.functions.columns import bucket_of, is_numeric_key, product_id, request_path
+from viewyield.functions.columns import bucket_of, is_numeric_key, request_product_id
 from viewyield.operators.attribution import PAIR
 
 
@@ -56,7 +56,7 @@ def orphan_reason(user_numeric: Column, user_has_rows: Column, user_has_clean_vi
 def view_rule_failures(host_prefix: str = DESKTOP_HOST_PREFIX, status: str = OK_STATUS) -> Column:
     """Array of the cleaning rules an access-log row fails (empty when clean)."""
     k = F.col("user_key")
-    item = product_id(request_path("request"))
+    item = request_product_id("request")
     rules = [
         ("user_key", k.isNull() | (k == "") | ~is_numeric_key(k)),
         ("status", ~F.coalesce(F.col("status") == F.lit(status), F.lit(False))),

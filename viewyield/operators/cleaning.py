@@ -19,7 +19,9 @@ from viewyield.functions.columns import (
     cpc_revenue,
     product_id,
     request_path,
+    request_product_id,
     valid_user,
+    view_kept,
 )
 from viewyield.sources.tables import scan_date_range
 
@@ -61,9 +63,16 @@ def clean_views(access: DataFrame, config: RunConfig | None = None,
         host, status = config.host_prefix, config.status
     else:
         host, status = DESKTOP_HOST_PREFIX, OK_STATUS
-    views = filter_desktop_views(filter_valid_users(access), host, status)
-    views = filter_item_pages(extract_item_ids(extract_paths(views)))
-    return views.select(*columns)
+    kept = access.where(view_kept(host, status))
+    return kept.select(*[_view_column(c).alias(c) for c in columns])
+
+
+def _view_column(name: str):
+    if name == "path":
+        return request_path("request")
+    if name == "item_id":
+        return request_product_id("request")
+    return F.col(name)
 
 
 def filter_cpc_clicks(cpc: DataFrame, placements=ACCEPTED_PLACEMENTS) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewyield.functions.columns import cpa_revenue, cpc_revenue, product_id, request_path
+from viewyield.functions.columns import cpa_revenue, cpc_revenue, request_path, request_product_id
 from viewyield.operators.audits import click_rule_failures, view_rule_failures
 
 
@@ -23,8 +23,8 @@ def split_views(access: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean product views, rejected rows with the rules they failed)."""
     checked = access.withColumn("failed_rules", view_rule_failures())
     clean = (checked.where(F.size("failed_rules") == 0)
-             .select("day", "hour", "ts", "user_key", request_path("request").alias("path"))
-             .withColumn("item_id", product_id("path")))
+             .select("day", "hour", "ts", "user_key", request_path("request").alias("path"),
+                     request_product_id("request").alias("item_id")))
     return clean, checked.where(F.size("failed_rules") > 0)
 
 
