@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewyield.config import DEFAULT_RUN, RunConfig
-from viewyield.functions.columns import is_numeric_key
+from viewyield.functions.columns import is_numeric_key, request_product_id, view_kept
 from viewyield.operators import attribution as A
 from viewyield.operators import audits as U
 from viewyield.plans.common import clean_logs
@@ -78,19 +78,31 @@ def orphan_revenue_share(spark: SparkSession, data_dir: str, config: RunConfig =
 def orphan_pairs_by_reason(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Orphan pairs and their revenue, counted by why no view matched.
 
-    User facts come from one aggregation of the access log by user key (any
-    row at all, any clean view); orphan pairs are joined to them by key.
+    One aggregation by (user, product) covers every access row of the range
+    (non-clean rows under a null product) and every kept click. The per-user
+    facts (any row at all, any clean view) and the orphan pairs both come
+    from it, so each log is read and shuffled once.
     """
     access = scan_date_range(load_table(spark, data_dir, "page_views"), config.start, config.end)
     logs = clean_logs(spark, data_dir, config)
-    pairs = A.revenue_pairs(A.pair_totals(logs.views, logs.cpc, logs.cpa)).where(F.col("n_views") == 0)
-    clean = F.size(U.view_rule_failures(config.host_prefix, config.status)) == 0
-    users = access.groupBy("user_key").agg(F.max(clean).alias("has_clean_view"),
-                                           F.lit(True).alias("has_rows"))
-    joined = pairs.join(users, "user_key", "left")
+    clean = view_kept(config.host_prefix, config.status)
+    none, zero, one = F.lit(None).cast("double"), F.lit(0).cast("long"), F.lit(1).cast("long")
+    rows = (access.select("user_key", F.when(clean, request_product_id("request")).alias("item_id"),
+                          F.when(clean, one).otherwise(zero).alias("v"), one.alias("seen"),
+                          none.alias("rev"), zero.alias("clicks"))
+            .unionByName(logs.cpc.select("user_key", "item_id", zero.alias("v"), zero.alias("seen"),
+                                         F.col("revenue").alias("rev"), one.alias("clicks")))
+            .unionByName(logs.cpa.select("user_key", "item_id", zero.alias("v"), zero.alias("seen"),
+                                         F.col("revenue").alias("rev"), one.alias("clicks"))))
+    pairs = rows.groupBy("user_key", "item_id").agg(
+        F.sum("v").alias("n_views"), F.sum("seen").alias("n_rows"),
+        F.sum(F.coalesce("rev", F.lit(0.0))).alias("revenue"), F.sum("clicks").alias("n_clicks"))
+    users = pairs.groupBy("user_key").agg((F.sum("n_rows") > 0).alias("has_rows"),
+                                          (F.sum("n_views") > 0).alias("has_clean_view"))
+    orphans = pairs.where(F.col("item_id").isNotNull() & (F.col("n_views") == 0) & (F.col("n_clicks") > 0))
+    joined = orphans.join(users, "user_key", "left")
     reason = U.orphan_reason(is_numeric_key("user_key"), F.col("has_rows"), F.col("has_clean_view"))
-    revenue = F.coalesce("cpc_revenue", F.lit(0.0)) + F.coalesce("cpa_revenue", F.lit(0.0))
-    return (joined.select(reason.alias("reason"), revenue.alias("revenue"))
+    return (joined.select(reason.alias("reason"), "revenue")
             .groupBy("reason").agg(F.count(F.lit(1)).alias("pairs"), F.sum("revenue").alias("revenue")))
 
 

@@ -12,7 +12,7 @@ from viewyield.operators import daily as D
 from viewyield.operators.reliability import filter_reliable, score_precision
 from viewyield.plans.revenue import revenue_per_view
 from viewyield.session import job_dir
-from viewyield.sources.csv_io import write_csv
+from viewyield.sources.csv_io import read_stats_csv, write_csv
 from viewyield.sources.tables import load_table
 
 
@@ -35,7 +35,7 @@ def reliable_items_report(spark: SparkSession, data_dir: str, config: RunConfig
     result = reliable.select("item_id", "cpm_avg", "sd", "n", "pvalue")
     path = out_dir or job_dir(spark, "reliable_items")
     write_csv(result, path)
-    return result
+    return read_stats_csv(spark, path, result.schema)
 
 
 def reliable_items_enriched(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN,

@@ -68,16 +68,18 @@ def run_pvalue_matrix(spark: SparkSession, data_dir: str, probe_item: int = PROB
                       out_dir: str | None = None) -> DataFrame:
     """The probe's p-value per grid run as a 6 x 3 table (column by column), 4 digits."""
     table = TU.pivot_runs(_probe_per_grid_run(spark, data_dir, probe_item), "pvalue", digits=4)
-    write_csv(table, out_dir or job_dir(spark, "run_matrix", "pvalue"))
-    return table
+    path = out_dir or job_dir(spark, "run_matrix", "pvalue")
+    write_csv(table, path)
+    return read_stats_csv(spark, path, table.schema).orderBy("row")
 
 
 def run_cpm_matrix(spark: SparkSession, data_dir: str, probe_item: int = PROBE_ITEM,
                    out_dir: str | None = None) -> DataFrame:
     """The probe's mean revenue per view per grid run as a 6 x 3 table, 2 digits."""
     table = TU.pivot_runs(_probe_per_grid_run(spark, data_dir, probe_item), "cpm_avg", digits=2)
-    write_csv(table, out_dir or job_dir(spark, "run_matrix", "cpm_avg"))
-    return table
+    path = out_dir or job_dir(spark, "run_matrix", "cpm_avg")
+    write_csv(table, path)
+    return read_stats_csv(spark, path, table.schema).orderBy("row")
 
 
 def probe_item_by_run(spark: SparkSession, data_dir: str, probe_item: int = PROBE_ITEM) -> DataFrame:
