@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewyield.config import DEFAULT_RUN, RunConfig
@@ -79,9 +79,9 @@ def orphan_pairs_by_reason(spark: SparkSession, data_dir: str, config: RunConfig
     """Orphan pairs and their revenue, counted by why no view matched.
 
     One aggregation by (user, product) covers every access row of the range
-    (non-clean rows under a null product) and every kept click. The per-user
-    facts (any row at all, any clean view) and the orphan pairs both come
-    from it, so each log is read and shuffled once.
+    (non-clean rows under a null product) and every kept click, so each log
+    is read once. The per-user facts (any row at all, any clean view) are
+    window sums over a user's pairs, at most one row per product.
     """
     access = scan_date_range(load_table(spark, data_dir, "page_views"), config.start, config.end)
     logs = clean_logs(spark, data_dir, config)
@@ -97,10 +97,10 @@ def orphan_pairs_by_reason(spark: SparkSession, data_dir: str, config: RunConfig
     pairs = rows.groupBy("user_key", "item_id").agg(
         F.sum("v").alias("n_views"), F.sum("seen").alias("n_rows"),
         F.sum(F.coalesce("rev", F.lit(0.0))).alias("revenue"), F.sum("clicks").alias("n_clicks"))
-    users = pairs.groupBy("user_key").agg((F.sum("n_rows") > 0).alias("has_rows"),
-                                          (F.sum("n_views") > 0).alias("has_clean_view"))
-    orphans = pairs.where(F.col("item_id").isNotNull() & (F.col("n_views") == 0) & (F.col("n_clicks") > 0))
-    joined = orphans.join(users, "user_key", "left")
+    user = Window.partitionBy("user_key")
+    flagged = pairs.select("*", (F.sum("n_rows").over(user) > 0).alias("has_rows"),
+                           (F.sum("n_views").over(user) > 0).alias("has_clean_view"))
+    joined = flagged.where(F.col("item_id").isNotNull() & (F.col("n_views") == 0) & (F.col("n_clicks") > 0))
     reason = U.orphan_reason(is_numeric_key("user_key"), F.col("has_rows"), F.col("has_clean_view"))
     return (joined.select(reason.alias("reason"), "revenue")
             .groupBy("reason").agg(F.count(F.lit(1)).alias("pairs"), F.sum("revenue").alias("revenue")))
