@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewyield.functions.tdist import precision_pvalue, t_quantile
-from viewyield.operators.scalars import broadcast_if_small
 
 # Distinct replicate counts up to this many are broadcast to the rows.
 MAX_BROADCAST_COUNTS = 100_000
@@ -50,8 +49,10 @@ def precision_halfwidth(stats: DataFrame, confidence: float = 0.95, mean: str =
     """
     prob = 1.0 - (1.0 - confidence) / 2.0
     rows = stats.where((F.col(n) >= 2) & F.col(sd).isNotNull() & (F.col(mean) > 0))
-    counts = broadcast_if_small(rows.select(F.col(n).alias("_df_n")).distinct(), MAX_BROADCAST_COUNTS)
+    counts = rows.select(F.col(n).alias("_df_n")).distinct()
     quantiles = counts.withColumn("_q", t_quantile(prob, F.col("_df_n") - 1))
+    if counts.count() <= MAX_BROADCAST_COUNTS:
+        quantiles = F.broadcast(quantiles)
     joined = rows.join(quantiles, rows[n] == quantiles["_df_n"], "inner")
     width = F.lit(100.0) * F.col("_q") * F.col(sd) / (F.sqrt(F.col(n).cast("double")) * F.col(mean))
     return joined.withColumn(column, width).drop("_df_n", "_q")
