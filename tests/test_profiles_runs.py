@@ -54,3 +54,17 @@ CASES = [
 def test_matches_reference_sql(spark, dataset, name, job, sql):
     path = data_dir(dataset)
     assert_matches_sql(job(spark, path), sql, path, rel=1e-8, abs_=1e-9)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_revenue_per_view_by_days(spark, dataset):
+    path = data_dir(dataset)
+    assert_matches_sql(reliability.revenue_per_view_by_days(spark, path), R.REVENUE_PER_VIEW_BY_DAYS_SQL, path,
+                       rel=1e-8, abs_=1e-9)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_category_revenue_per_view(spark, dataset):
+    path = data_dir(dataset)
+    assert_matches_sql(profiles.category_revenue_per_view(spark, path), R.CATEGORY_REVENUE_PER_VIEW_SQL, path,
+                       rel=1e-9, abs_=1e-9)

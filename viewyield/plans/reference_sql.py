@@ -518,3 +518,18 @@ OFFER_FEATURES_BUILD_SQL = f"""WITH c AS (
 SELECT item_id, bid_all, fee_all, bid_15, fee_15, bid_30, fee_30, bid_45, fee_45,
        bid_kept AS bid_se, fee_kept AS fee_fe
 FROM c FULL OUTER JOIN a USING (item_id)"""
+
+
+REVENUE_PER_VIEW_BY_DAYS_SQL = f"""WITH d AS ({DAILY_CPM_FROM_LOGS_SQL}), s AS (
+  SELECT item_id, AVG(cpm) AS cpm_avg, COUNT(*) AS n, STDDEV_SAMP(cpm) AS sd FROM d GROUP BY item_id
+  HAVING COUNT(*) > 30 AND AVG(cpm) > 0
+)
+SELECT item_id, cpm_avg, n, sd, {pvalue_sql('cpm_avg', 'sd', 'n', 10)} AS pvalue FROM s"""
+
+CATEGORY_REVENUE_PER_VIEW_SQL = f"""WITH {attribution_ctes()}, per_item AS (
+  SELECT item_id, SUM(n_views) AS views, SUM(coalesce(cpc_revenue, 0) + coalesce(cpa_revenue, 0)) AS revenue
+  FROM attributed GROUP BY item_id
+)
+SELECT i.category_id, COUNT(*) AS n_items, SUM(p.views) AS views, SUM(p.revenue) AS revenue,
+       SUM(p.revenue) / SUM(p.views) AS cpm
+FROM per_item p LEFT JOIN item_dict i ON p.item_id = i.id GROUP BY i.category_id"""
