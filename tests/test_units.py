@@ -251,3 +251,29 @@ def test_summary_keeps_runs_without_the_probe(spark):
     got = {r["run_id"]: r for r in TU.summarize_runs(scored, runs, probe_item=6).collect()}
     assert got[72]["n_reliable"] == 1 and got[72]["cpm_avg"] == 2.0
     assert got[73]["n_reliable"] == 0 and got[73]["cpm_avg"] is None
+
+
+def test_stack_curves_and_lookup(spark):
+    wide = spark.createDataFrame([(0.0, 0.5, 0.6), (0.1, 0.55, None)], "coef double, all double, `15` double")
+    long = {(r["coef"], r["variant"]): r["corr"] for r in C.stack_curves(wide, ["all", "15"]).collect()}
+    assert long == {(0.0, "all"): 0.5, (0.0, "15"): 0.6, (0.1, "all"): 0.55, (0.1, "15"): None}
+    scored = spark.createDataFrame([(5, 1.0, 0.2), (6, 2.0, 0.01)], "item_id long, cpm_avg double, pvalue double")
+    assert [tuple(r) for r in TU.lookup_item(scored, 6).collect()] == [(6, 2.0, 0.01)]
+
+
+def test_offer_csv_null_token_and_run_exports(spark, tmp_path):
+    from viewyield.sources.csv_io import export_runs, read_offers_csv, read_runs
+    from viewyield.sources.schemas import ITEM_STATS_EXPORT, OFFER_FEATURES
+
+    path = tmp_path / "offers.csv"
+    # Made-up offer features; the NULL token marks a missing value.
+    header = ",".join(f.name for f in OFFER_FEATURES.fields)
+    path.write_text(header + "\n" + "7," + ",".join(["NULL"] + ["0.5"] * 9) + "\n")
+    row = read_offers_csv(spark, str(path), OFFER_FEATURES).first()
+    assert row["item_id"] == 7 and row["bid_all"] is None and row["fee_fe"] == 0.5
+
+    stats = spark.createDataFrame([(72, 1, 2.0, None, 1), (73, 1, 3.0, 0.5, 4)],
+                                  "run_id int, item_id long, cpm_avg double, sd double, n long")
+    export_runs(stats, str(tmp_path / "runs"))
+    back = read_runs(spark, str(tmp_path / "runs"), ITEM_STATS_EXPORT, run_ids=[72, 73])
+    assert sorted(tuple(r) for r in back.collect()) == [(72, 1, 2.0, None, 1), (73, 1, 3.0, 0.5, 4)]

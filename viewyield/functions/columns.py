@@ -83,10 +83,17 @@ def bucket_of(user_key="user_key", n_groups=100, prefix_len: int = BUCKET_PREFIX
     ``n_groups`` may be a column, so one pass can bucket for several runs. The
     bucket is null when the prefix is not an integer (for example ``1e5``).
     """
-    prefix = F.substring(_col(user_key), 1, prefix_len)
-    as_int = F.regexp_extract(prefix, INTEGER_PATTERN, 1).try_cast("int")
     groups = n_groups if isinstance(n_groups, Column) else F.lit(int(n_groups))
-    return as_int % groups
+    return bucket_prefix(user_key, prefix_len) % groups
+
+
+def bucket_prefix(user_key="user_key", prefix_len: int = BUCKET_PREFIX_LEN) -> Column:
+    """The key's first characters as an integer (null when they are not one).
+
+    Computing it once lets several bucket counts share the text work.
+    """
+    prefix = F.substring(_col(user_key), 1, prefix_len)
+    return F.regexp_extract(prefix, INTEGER_PATTERN, 1).try_cast("int")
 
 
 def view_kept(host_prefix: str = DESKTOP_HOST_PREFIX, status: str = OK_STATUS) -> Column:
