@@ -7,6 +7,7 @@ cluster names in ``spark.checkpoint.dir``, which every executor can reach.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -36,13 +37,22 @@ def build_session(master: str | None = None, app_name: str = "viewyield",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``."""
+    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+
+    When the setting is missing and Spark runs in local mode (one machine),
+    a fresh folder is created and set as the checkpoint folder. On a cluster
+    a missing setting is an error: a machine-local folder would not be seen
+    by the executors.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="viewyield-"))
+        configured = spark.sparkContext.getCheckpointDir()
     return configured
 
 
