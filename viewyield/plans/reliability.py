@@ -54,15 +54,16 @@ def daily_cpm_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select("item_id", "day", "cpm", "name", "category_id")
 
 
-def daily_stats(spark: SparkSession, data_dir: str, n_days: int = 21) -> DataFrame:
-    enriched = D.enrich_items(load_table(spark, data_dir, "daily_cpm"),
-                              load_table(spark, data_dir, "item_dict"))
-    return D.filter_complete_series(D.daily_item_stats(enriched), n_days)
+def daily_stats(spark: SparkSession, data_dir: str, n_days: int = 21, with_array: bool = False) -> DataFrame:
+    daily = load_table(spark, data_dir, "daily_cpm")
+    enriched = D.enrich_items(daily, load_table(spark, data_dir, "item_dict"))
+    stats = D.filter_complete_series(D.daily_item_stats(enriched), n_days)
+    return D.attach_daily_samples(stats, daily) if with_array else stats
 
 
 def daily_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product with a complete 21-day series: daily mean, deviation and count."""
-    return daily_stats(spark, data_dir).select(
+    """Per product with a complete 21-day series: daily mean, deviation, count and values."""
+    return daily_stats(spark, data_dir, with_array=True).select(
         "item_id", "name", "category_id", "cpm_avg", "sd", "n", "cpm_array")
 
 
