@@ -148,21 +148,25 @@ def log_quality_report(spark: SparkSession, data_dir: str, quarantine_dir: str |
     """Per log and day: rows, bad users, bad items and rows rejected by any cleaning rule.
 
     Rejected rows are kept, with the rules they failed, in a quarantine folder
-    per log, partitioned by day.
+    per log, partitioned by day. The rule counts are read from that written
+    quarantine and the row counts from the ``day`` column alone, so each log
+    is read in full once.
     """
     target = quarantine_dir or job_dir(spark, "quarantine", "log_quality")
     reports = []
     for log, failures in (("page_views", U.view_rule_failures()),
                           ("cpc_clicks", U.click_rule_failures(action=False)),
                           ("cpa_clicks", U.click_rule_failures(action=True))):
-        checked = load_table(spark, data_dir, log).withColumn("failed_rules", failures)
-        rejected = checked.where(F.size("failed_rules") > 0)
-        (rejected.write.mode("overwrite").partitionBy("day")
-         .parquet(os.path.join(target, log)))
-        reports.append(checked.groupBy("day").agg(
-            F.count(F.lit(1)).alias("rows"),
+        raw = load_table(spark, data_dir, log)
+        path = os.path.join(target, log)
+        (raw.withColumn("failed_rules", failures).where(F.size("failed_rules") > 0)
+         .write.mode("overwrite").partitionBy("day").parquet(path))
+        rejected = spark.read.parquet(path).groupBy("day").agg(
             F.count_if(F.array_contains("failed_rules", "user_key")).alias("bad_user"),
             F.count_if(F.array_contains("failed_rules", "item_id")).alias("bad_item"),
-            F.count_if(F.size("failed_rules") > 0).alias("rejected"),
-        ).select(F.lit(log).alias("log"), "day", "rows", "bad_user", "bad_item", "rejected"))
+            F.count(F.lit(1)).alias("rejected"))
+        rows = raw.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+        reports.append(rows.join(rejected, "day", "left").select(
+            F.lit(log).alias("log"), "day", "rows",
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("bad_user", "bad_item", "rejected")]))
     return reports[0].unionByName(reports[1]).unionByName(reports[2])
