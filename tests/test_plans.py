@@ -5,7 +5,7 @@ import io
 import re
 
 from viewyield.config import DEFAULT_RUN
-from viewyield.plans import sweep
+from viewyield.plans import profiles, reliability, sweep
 from viewyield.plans.revenue import revenue_per_view
 from viewyield.sources.tables import load_table
 
@@ -49,3 +49,13 @@ def test_sweep_reads_each_log_once(spark, sf001):
     plan = _plan(sweep.compute_sweep(spark, sf001))
     assert plan.count("Location: InMemoryFileIndex [file:" + sf001 + "/page_views.parquet]") == 1
     assert plan.count("Location: InMemoryFileIndex [file:" + sf001 + "/cpc_clicks.parquet]") == 1
+
+
+def test_daily_samples_compute_the_statistics_once(spark, sf001):
+    plan = _plan(reliability.daily_item_stats(spark, sf001))
+    assert plan.count("/daily_cpm.parquet]") == 2
+
+
+def test_category_density_reads_the_reliable_set_not_the_daily_table(spark, sf001):
+    plan = _plan(profiles.category_cpm_density(spark, sf001, threshold_pct=60))
+    assert "/daily_cpm.parquet]" not in plan

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at scale: adaptive execution coalesces small
 # shuffle partitions, splits skewed ones and turns a join into a broadcast
@@ -59,3 +59,16 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's output below the shared folder."""
     return os.path.join(shared_dir(spark), "viewyield", *parts)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a checkpoint in the shared folder.
+
+    Meant for small results (one row per product or fewer) that a plan reads
+    several times: the upstream scans run once, and a lost executor re-reads
+    the written rows instead of recomputing them from the logs.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
