@@ -64,9 +64,10 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a checkpoint in the shared folder.
 
-    Meant for small results (one row per product or fewer) that a plan reads
-    several times: the upstream scans run once, and a lost executor re-reads
-    the written rows instead of recomputing them from the logs.
+    Meant for results that a plan reads several times (a reliable-product set,
+    the per-day pair sums of a many-range sweep): the upstream scans run once,
+    and a lost executor re-reads the written rows instead of recomputing them
+    from the logs. The checkpoint is written by the executors in parallel.
     """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
