@@ -6,6 +6,7 @@ cluster names in ``spark.checkpoint.dir``, which every executor can reach.
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -25,13 +26,49 @@ RECOMMENDED_CONF = {
 }
 
 
+# Bytes per scan split and per shuffle partition: a size one task processes
+# in memory with room to spare on a few-GB executor core.
+SPLIT_BYTES = 256 * 1024 * 1024
+
+# Upper bound on the initial shuffle partition count. Past it the driver's
+# per-(map, reduce) bookkeeping costs more than larger partitions, which
+# spill to disk and are split further by adaptive skew handling.
+MAX_SHUFFLE_PARTITIONS = 50_000
+
+
+def scale_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Partition settings for jobs reading ``input_bytes`` of logs on ``cores`` executor cores.
+
+    Scans split at ``SPLIT_BYTES``. Every shuffle in these jobs follows a
+    map-side combine, so the input size bounds its volume: the initial
+    partition count gives ``SPLIT_BYTES`` per partition for a shuffle as
+    large as the input (at least two waves of tasks, at most
+    ``MAX_SHUFFLE_PARTITIONS``), and adaptive execution coalesces the
+    partitions of smaller shuffles up to the advisory size.
+    """
+    partitions = math.ceil(max(input_bytes, 1) / SPLIT_BYTES)
+    partitions = min(max(partitions, 2 * cores), max(MAX_SHUFFLE_PARTITIONS, 2 * cores))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SPLIT_BYTES),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "viewyield",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; ``extra`` overrides them."""
+                  extra: dict[str, str] | None = None, input_bytes: int | None = None,
+                  cores: int | None = None) -> SparkSession:
+    """A session with the recommended settings; ``extra`` overrides them.
+
+    Given the size of the logs to read and the executor cores, partition
+    settings come from ``scale_conf``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    sized = scale_conf(input_bytes, cores or 1) if input_bytes is not None else {}
+    for key, value in {**RECOMMENDED_CONF, **sized, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
