@@ -15,7 +15,8 @@ def test_jobs_resolve_by_module_and_function():
 
 
 @pytest.mark.parametrize("name", ["revenue_per_view_by_buckets", "revenue.no_such_job",
-                                  "no_module.daily_traffic_summary", "revenue._scored_flagship"])
+                                  "no_module.daily_traffic_summary", "reliability._scored_flagship",
+                                  "revenue.load_table"])
 def test_unknown_or_private_names_are_refused(name):
     with pytest.raises(ValueError):
         cli.resolve(name)

@@ -27,12 +27,16 @@ def resolve(job: str) -> Callable[[SparkSession, str], DataFrame]:
     if not module_name or not func_name:
         raise ValueError(f"job must be named module.function, got {job!r}")
     for package in PACKAGES:
+        name = f"{package}.{module_name}"
         try:
-            module = importlib.import_module(f"{package}.{module_name}")
-        except ModuleNotFoundError:
+            module = importlib.import_module(name)
+        except ModuleNotFoundError as err:
+            if err.name != name:
+                raise
             continue
         func = getattr(module, func_name, None)
-        if callable(func) and not func_name.startswith("_"):
+        # Only functions defined in the job module itself, not helpers it imports.
+        if callable(func) and not func_name.startswith("_") and getattr(func, "__module__", None) == name:
             return func
     raise ValueError(f"no job {job!r} in {', '.join(PACKAGES)}")
 
