@@ -12,6 +12,8 @@ Every job is a plain ``DataFrame -> DataFrame`` function; the modules are:
 * ``operators``  the analysis steps, grouped by topic
 * ``plans``      ready-to-run jobs taking ``(spark, data_dir)``
 * ``streaming``  incremental versions of the log jobs (Structured Streaming)
+* ``session``    recommended settings, partition sizing, the shared folder
+* ``cli``        ``python -m viewyield JOB DATA_DIR OUT_DIR`` runs one job
 """
 
 __version__ = "0.1.0"
