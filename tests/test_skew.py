@@ -6,9 +6,11 @@ flagship must give exactly what the reference SQL gives on the same files.
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
+from viewyield.plans import audits, revenue
 from viewyield.plans import reference_sql as R
 from viewyield.plans.revenue import revenue_per_view_by_buckets
 from viewyield.sources.schemas import CPA_CLICKS, CPC_CLICKS, PAGE_VIEWS
@@ -61,16 +63,41 @@ def _make_logs(spark, root):
     cpa = spark.range(6_000).select(
         i.alias("click_id"), _day(i).alias("day"),
         F.timestamp_seconds(F.unix_date(_day(i)).cast("long") * 86400).alias("ts"),
-        _user(i).alias("user_key"), _item(i).alias("item_id"),
+        # A fifth of the action clicks are on products nobody viewed: orphan revenue.
+        _user(i).alias("user_key"), F.when(i % 5 == 0, _item(i) + 40).otherwise(_item(i)).alias("item_id"),
         (F.lit(100.0) + i % 50).alias("offer_price"), F.lit(0.02).alias("fee"),
         F.lit(0).alias("fraud_flag"), F.lit(1).alias("state"), F.lit(0).alias("type_id"),
         F.lit(6).alias("placement"))
     _write(cpa, CPA_CLICKS, os.path.join(root, "cpa_clicks.parquet"))
 
 
-def test_flagship_with_a_hot_pair_and_a_crawler_key(spark, tmp_path):
-    root = str(tmp_path / "logs")
+@pytest.fixture(scope="module")
+def skewed(spark, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("skewed") / "logs")
     _make_logs(spark, root)
-    result = revenue_per_view_by_buckets(spark, root, out_dir=str(tmp_path / "out"))
+    return root
+
+
+def test_flagship_with_a_hot_pair_and_a_crawler_key(spark, skewed, tmp_path):
+    result = revenue_per_view_by_buckets(spark, skewed, out_dir=str(tmp_path / "out"))
     assert result.where(F.col("item_id") == HOT_ITEM).count() == 1
-    assert_matches_sql(result, R.REVENUE_PER_VIEW_BY_BUCKETS_SQL, root, rel=1e-9, abs_=1e-9)
+    assert_matches_sql(result, R.REVENUE_PER_VIEW_BY_BUCKETS_SQL, skewed, rel=1e-9, abs_=1e-9)
+
+
+CASES = [
+    ("item_bucket_stats", revenue.item_bucket_stats, R.ITEM_BUCKET_STATS_SQL),
+    ("bucket_cpm", revenue.bucket_cpm, R.BUCKET_CPM_SQL),
+    ("orphan_revenue_share", audits.orphan_revenue_share, R.ORPHAN_REVENUE_SHARE_SQL),
+    ("daily_traffic_summary", audits.daily_traffic_summary, R.DAILY_TRAFFIC_SUMMARY_SQL),
+    ("item_daily_views_revenue", audits.item_daily_views_revenue, R.ITEM_DAILY_VIEWS_REVENUE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_log_jobs_on_skewed_logs(spark, skewed, name, job, sql):
+    assert_matches_sql(job(spark, skewed), sql, skewed, rel=1e-9, abs_=1e-9)
+
+
+def test_skewed_logs_have_orphan_revenue(spark, skewed):
+    share = audits.orphan_revenue_share(spark, skewed).first()
+    assert share["orphan_pairs"] > 0 and share["orphan_revenue"] > 0
