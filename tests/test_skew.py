@@ -1,19 +1,21 @@
 """Skewed logs: one (user, product) pair holds a third of the views, a crawler key a sixth.
 
-The logs are generated here with Spark and are made up for the test. The
-flagship must give exactly what the reference SQL gives on the same files.
+The logs and the run list are generated here with Spark and are made up for
+the test. Each log job must give what its reference SQL gives on the same
+files, whatever share of the rows one key holds.
 """
 
 import os
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
-from viewyield.plans import audits, revenue
+from viewyield.plans import audits, revenue, sweep
 from viewyield.plans import reference_sql as R
 from viewyield.plans.revenue import revenue_per_view_by_buckets
-from viewyield.sources.schemas import CPA_CLICKS, CPC_CLICKS, PAGE_VIEWS
+from viewyield.sources.schemas import CPA_CLICKS, CPC_CLICKS, PAGE_VIEWS, RUN_PARAMS
 
 VIEWS = 240_000
 HOT_USER, HOT_ITEM = "1000001700000000", 5
@@ -70,6 +72,12 @@ def _make_logs(spark, root):
         F.lit(6).alias("placement"))
     _write(cpa, CPA_CLICKS, os.path.join(root, "cpa_clicks.parquet"))
 
+    runs = spark.createDataFrame(
+        [(1, date(2025, 9, 1), date(2025, 11, 30), 100), (2, date(2025, 10, 1), date(2025, 10, 31), 50),
+         (3, date(2025, 9, 15), date(2025, 11, 15), 90), (4, date(2025, 9, 1), date(2025, 11, 30), 30)],
+        RUN_PARAMS)
+    runs.write.parquet(os.path.join(root, "run_params.parquet"))
+
 
 @pytest.fixture(scope="module")
 def skewed(spark, tmp_path_factory):
@@ -90,6 +98,8 @@ CASES = [
     ("orphan_revenue_share", audits.orphan_revenue_share, R.ORPHAN_REVENUE_SHARE_SQL),
     ("daily_traffic_summary", audits.daily_traffic_summary, R.DAILY_TRAFFIC_SUMMARY_SQL),
     ("item_daily_views_revenue", audits.item_daily_views_revenue, R.ITEM_DAILY_VIEWS_REVENUE_SQL),
+    ("orphan_pairs_by_reason", audits.orphan_pairs_by_reason, R.ORPHAN_PAIRS_BY_REASON_SQL),
+    ("parameter_sweep_stats", sweep.parameter_sweep_stats, R.PARAMETER_SWEEP_STATS_SQL),
 ]
 
 
