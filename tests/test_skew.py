@@ -16,6 +16,8 @@ from viewyield.plans import audits, revenue, sweep
 from viewyield.plans import reference_sql as R
 from viewyield.plans.revenue import revenue_per_view_by_buckets
 from viewyield.sources.schemas import CPA_CLICKS, CPC_CLICKS, PAGE_VIEWS, RUN_PARAMS
+from viewyield.streaming import jobs as streams
+from viewyield.streaming import reference_sql as S
 
 VIEWS = 240_000
 HOT_USER, HOT_ITEM = "1000001700000000", 5
@@ -111,3 +113,16 @@ def test_log_jobs_on_skewed_logs(spark, skewed, name, job, sql):
 def test_skewed_logs_have_orphan_revenue(spark, skewed):
     share = audits.orphan_revenue_share(spark, skewed).first()
     assert share["orphan_pairs"] > 0 and share["orphan_revenue"] > 0
+
+
+STREAM_CASES = [
+    ("stream_view_counts", streams.stream_view_counts, S.STREAM_VIEW_COUNTS_SQL),
+    ("stream_orphan_pairs", streams.stream_orphan_pairs, S.STREAM_ORPHAN_PAIRS_SQL),
+    ("stream_bucket_user_counts", streams.stream_bucket_user_counts, S.STREAM_BUCKET_USER_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_stream_jobs_on_skewed_logs(spark, skewed, tmp_path, name, job, sql):
+    result = job(spark, skewed, out_dir=str(tmp_path / "streams"))
+    assert_matches_sql(result, sql, skewed, rel=1e-9, abs_=1e-9)
