@@ -94,3 +94,11 @@ def test_approx_top_viewed_items(spark, sf001):
             assert item in got and abs(got[item] - share) <= 0.1 * share
         if share < 0.005:
             assert item not in got
+
+
+def test_ingesting_a_day_without_rows_gives_an_empty_table(spark, sf001, tmp_path):
+    empty_day = [date(2030, 1, 1)]
+    views = ingest.view_log_ingest(spark, sf001, str(tmp_path / "views"), days=empty_day)
+    clicks = ingest.click_log_ingest(spark, sf001, str(tmp_path / "clicks"), days=empty_day)
+    assert views.count() == 0 and clicks.count() == 0
+    assert views.columns == ["day", "hour", "ts", "user_key", "path", "item_id"]

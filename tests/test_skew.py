@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
-from viewyield.plans import audits, revenue, sweep
+from viewyield.plans import audits, ingest, revenue, sweep
 from viewyield.plans import reference_sql as R
 from viewyield.plans.revenue import revenue_per_view_by_buckets
 from viewyield.sources.schemas import CPA_CLICKS, CPC_CLICKS, PAGE_VIEWS, RUN_PARAMS
@@ -126,3 +126,15 @@ STREAM_CASES = [
 def test_stream_jobs_on_skewed_logs(spark, skewed, tmp_path, name, job, sql):
     result = job(spark, skewed, out_dir=str(tmp_path / "streams"))
     assert_matches_sql(result, sql, skewed, rel=1e-9, abs_=1e-9)
+
+
+WRITE_CASES = [
+    ("view_log_ingest", ingest.view_log_ingest, R.VIEW_LOG_INGEST_SQL),
+    ("click_log_ingest", ingest.click_log_ingest, R.CLICK_LOG_INGEST_SQL),
+    ("log_quality_report", audits.log_quality_report, R.LOG_QUALITY_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", WRITE_CASES, ids=[c[0] for c in WRITE_CASES])
+def test_writing_jobs_on_skewed_logs(spark, skewed, tmp_path, name, job, sql):
+    assert_matches_sql(job(spark, skewed, str(tmp_path / "out")), sql, skewed, rel=1e-9, abs_=1e-9)

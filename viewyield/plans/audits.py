@@ -159,9 +159,10 @@ def log_quality_report(spark: SparkSession, data_dir: str, quarantine_dir: str |
                           ("cpa_clicks", U.click_rule_failures(action=True))):
         raw = load_table(spark, data_dir, log)
         path = os.path.join(target, log)
-        (raw.withColumn("failed_rules", failures).where(F.size("failed_rules") > 0)
-         .write.mode("overwrite").partitionBy("day").parquet(path))
-        rejected = spark.read.parquet(path).groupBy("day").agg(
+        quarantine = raw.withColumn("failed_rules", failures).where(F.size("failed_rules") > 0)
+        quarantine.write.mode("overwrite").partitionBy("day").parquet(path)
+        # Read with the written schema: a log with no rejected rows leaves no files.
+        rejected = spark.read.schema(quarantine.schema).parquet(path).groupBy("day").agg(
             F.count_if(F.array_contains("failed_rules", "user_key")).alias("bad_user"),
             F.count_if(F.array_contains("failed_rules", "item_id")).alias("bad_item"),
             F.count(F.lit(1)).alias("rejected"))

@@ -35,7 +35,8 @@ def view_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     clean, rejected = split_views(access)
     write_day_partitions(clean, os.path.join(root, "clean"))
     write_day_partitions(rejected, os.path.join(root, "quarantine"))
-    return spark.read.parquet(os.path.join(root, "clean")).select(
+    # Read with the written schema: a table with no clean rows has no files.
+    return spark.read.schema(clean.schema).parquet(os.path.join(root, "clean")).select(
         "day", "hour", "ts", "user_key", "path", "item_id")
 
 
@@ -47,10 +48,11 @@ def click_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
         _only_days(load_table(spark, data_dir, "cpc_clicks", check=True), days), "cpc")
     cpa_clean, cpa_rejected = split_clicks(
         _only_days(load_table(spark, data_dir, "cpa_clicks", check=True), days), "cpa")
-    write_day_partitions(cpc_clean.unionByName(cpa_clean), os.path.join(root, "clean"))
+    clean = cpc_clean.unionByName(cpa_clean)
+    write_day_partitions(clean, os.path.join(root, "clean"))
     write_day_partitions(cpc_rejected, os.path.join(root, "quarantine", "cpc_clicks"))
     write_day_partitions(cpa_rejected, os.path.join(root, "quarantine", "cpa_clicks"))
-    return spark.read.parquet(os.path.join(root, "clean")).select(
+    return spark.read.schema(clean.schema).parquet(os.path.join(root, "clean")).select(
         "channel", "click_id", "day", "ts", "user_key", "item_id", "revenue")
 
 

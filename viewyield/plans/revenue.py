@@ -126,7 +126,7 @@ def revenue_per_view_by_buckets(spark: SparkSession, data_dir: str, config: RunC
     stats = revenue_per_view(access, cpc, cpa, config)
     path = run_output_path(out_dir or job_dir(spark, "revenue_per_view"), config)
     stats.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(stats.schema).parquet(path)
 
 
 def revenue_conservation_check(spark: SparkSession, data_dir: str,
