@@ -45,10 +45,10 @@ def test_no_python_evaluation_in_log_jobs(spark, sf001):
         assert "FlatMapGroupsInPandas" not in plan
 
 
-def test_sweep_reads_each_log_once(spark, sf001):
+def test_sweep_passes_read_the_daily_sums(spark, sf001):
     plan = _plan(sweep.compute_sweep(spark, sf001))
-    assert plan.count("Location: InMemoryFileIndex [file:" + sf001 + "/page_views.parquet]") == 1
-    assert plan.count("Location: InMemoryFileIndex [file:" + sf001 + "/cpc_clicks.parquet]") == 1
+    assert plan.count("Location: InMemoryFileIndex [file:" + sf001 + "/page_views.parquet]") == 0
+    assert plan.count("Location: InMemoryFileIndex [file:" + sf001 + "/cpc_clicks.parquet]") == 0
 
 
 def test_daily_samples_compute_the_statistics_once(spark, sf001):

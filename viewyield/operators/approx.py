@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from viewyield.operators.scalars import with_scalars
 
 
-def approx_distinct_users_per_item(views: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per product: estimated distinct users (HyperLogLog++) and exact views.
+def approx_distinct_users_per_item(views: DataFrame) -> DataFrame:
+    """Per product: distinct users and views.
 
-    A sketch per product replaces the (user, product) shuffle an exact count
-    would need; ``rsd`` 0.02 keeps nearly all estimates within 5%.
+    Most products have few users, whose keys take less room than a sketch per
+    product and task. So the count is exact: rows shrink to (product, user) and
+    then to products, both map-side before their shuffle.
     """
-    return views.groupBy("item_id").agg(
-        F.approx_count_distinct("user_key", rsd).alias("n_users"),
-        F.count(F.lit(1)).alias("n_views"))
+    pairs = views.groupBy("item_id", "user_key").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("item_id").agg(F.count("user_key").alias("n_users"), F.sum("n").alias("n_views"))
 
 
 def approx_quantiles(df: DataFrame, value: str, by: str,

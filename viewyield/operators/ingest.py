@@ -1,11 +1,14 @@
 """Ingestion of raw logs into clean day-partitioned tables with a quarantine.
 
-Writes use dynamic partition overwrite: re-ingesting some days replaces
-exactly those day partitions of the clean table and of the quarantine.
+Re-ingesting some days replaces exactly those day folders of the clean table
+and of the quarantine, also where a day has no rows any more.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +16,13 @@ from viewyield.functions.columns import cpa_revenue, cpc_revenue, request_path,
 from viewyield.operators.audits import click_rule_failures, view_rule_failures
 
 
-def write_day_partitions(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write partitioned by ``day``, replacing only the days present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").format(fmt).save(path))
+def write_day_partitions(df: DataFrame, path: str, days: Sequence[date] | None = None) -> None:
+    """Write partitioned by ``day``: the whole table, or the folders of ``days`` alone."""
+    if days is None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(path)
+        return
+    for day in days:
+        df.where(F.col("day") == F.lit(day)).drop("day").write.mode("overwrite").parquet(f"{path}/day={day}")
 
 
 def split_views(access: DataFrame) -> tuple[DataFrame, DataFrame]:

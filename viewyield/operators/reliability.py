@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from viewyield.functions.tdist import precision_pvalue, t_quantile
 
-# Distinct replicate counts up to this many are broadcast to the rows.
-MAX_BROADCAST_COUNTS = 100_000
-
 
 def score_precision(stats: DataFrame, threshold_pct: float = 10, mean: str = "cpm_avg",
                     sd: str = "sd", n: str = "n", column: str = "pvalue") -> DataFrame:
@@ -42,17 +39,13 @@ def precision_halfwidth(stats: DataFrame, confidence: float = 0.95, mean: str =
     """Add the half-width of the two-sided confidence interval as a percent of the mean.
 
     Rows need ``n >= 2``, a non-null ``sd`` and a positive mean. The t quantile
-    is computed once per distinct replicate count and joined back. Many rows
-    share a count, so the quantile table is broadcast after a count shows it
-    small (it is bounded by the largest replicate count); a larger one is
-    joined by a shuffle join.
+    is computed once per distinct replicate count and joined back; adaptive
+    execution broadcasts that table when its measured size allows.
     """
     prob = 1.0 - (1.0 - confidence) / 2.0
     rows = stats.where((F.col(n) >= 2) & F.col(sd).isNotNull() & (F.col(mean) > 0))
     counts = rows.select(F.col(n).alias("_df_n")).distinct()
     quantiles = counts.withColumn("_q", t_quantile(prob, F.col("_df_n") - 1))
-    if counts.count() <= MAX_BROADCAST_COUNTS:
-        quantiles = F.broadcast(quantiles)
     joined = rows.join(quantiles, rows[n] == quantiles["_df_n"], "inner")
     width = F.lit(100.0) * F.col("_q") * F.col(sd) / (F.sqrt(F.col(n).cast("double")) * F.col(mean))
     return joined.withColumn(column, width).drop("_df_n", "_q")

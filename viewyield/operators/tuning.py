@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from viewyield.operators.reliability import is_reliable
 
-# Run lists up to this many rows are broadcast to the exported rows.
-MAX_BROADCAST_RUNS = 100_000
-
 
 def count_reliable(scored_runs: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Rows and reliable rows (``pvalue < alpha``; null is not) per run."""
@@ -68,9 +65,6 @@ def shortest_reliable_range(scored_runs: DataFrame, runs: DataFrame, alpha: floa
     """
     days = (F.datediff("end_date", "start_date") + 1).cast("int")
     run_days = runs.select("run_id", "n_groups", days.alias("days"))
-    # One run may hold a large share of the rows; a short run list is broadcast.
-    if run_days.count() <= MAX_BROADCAST_RUNS:
-        run_days = F.broadcast(run_days)
     ranged = scored_runs.where(F.col("pvalue") < F.lit(alpha)).join(run_days, "run_id")
     best = ranged.groupBy("item_id", "n_groups").agg(F.min(F.struct("days", "run_id")).alias("b"))
     return best.select("item_id", "n_groups", F.col("b.days").alias("min_days"),

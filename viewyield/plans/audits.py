@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewyield.config import DEFAULT_RUN, RunConfig
@@ -13,7 +13,7 @@ from viewyield.functions.columns import is_numeric_key, request_product_id, view
 from viewyield.operators import attribution as A
 from viewyield.operators import audits as U
 from viewyield.plans.common import clean_logs
-from viewyield.session import job_dir
+from viewyield.session import job_dir, source_tag
 from viewyield.sources.tables import load_table, scan_date_range, scan_hour
 
 # Spot-check slice and orphan-trace day of the audits.
@@ -97,17 +97,21 @@ def orphan_pairs_by_reason(spark: SparkSession, data_dir: str, config: RunConfig
     pairs = rows.groupBy("user_key", "item_id").agg(
         F.sum("v").alias("n_views"), F.sum("seen").alias("n_rows"),
         F.sum(F.coalesce("rev", F.lit(0.0))).alias("revenue"), F.sum("clicks").alias("n_clicks"))
-    user = Window.partitionBy("user_key")
-    flagged = pairs.select("*", (F.sum("n_rows").over(user) > 0).alias("has_rows"),
-                           (F.sum("n_views").over(user) > 0).alias("has_clean_view"))
-    joined = flagged.where(F.col("item_id").isNotNull() & (F.col("n_views") == 0) & (F.col("n_clicks") > 0))
+    # Two flags per user, summed map-side, so a crawler's pairs never meet in one task.
+    users = pairs.groupBy(F.col("user_key").alias("user")).agg(
+        (F.sum("n_rows") > 0).alias("has_rows"), (F.sum("n_views") > 0).alias("has_clean_view"))
+    orphans = pairs.where(F.col("item_id").isNotNull() & (F.col("n_views") == 0) & (F.col("n_clicks") > 0))
+    joined = orphans.join(users, F.col("user_key").eqNullSafe(F.col("user")))
     reason = U.orphan_reason(is_numeric_key("user_key"), F.col("has_rows"), F.col("has_clean_view"))
     return (joined.select(reason.alias("reason"), "revenue")
             .groupBy("reason").agg(F.count(F.lit(1)).alias("pairs"), F.sum("revenue").alias("revenue")))
 
 
-def item_daily_views_revenue(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Per (product, partition day): clean views and kept-click revenue, orphans included."""
+def item_daily_views_revenue(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Per (product, partition day): clean views and kept-click revenue, orphans included.
+
+    Covers all days of the logs, or those of ``config``.
+    """
     logs = clean_logs(spark, data_dir, config)
     none, zero = F.lit(None).cast("double"), F.lit(0).cast("long")
     rows = (logs.views.select("item_id", "day", F.lit(1).cast("long").alias("v"), none.alias("r"))
@@ -136,8 +140,7 @@ def daily_traffic_summary(spark: SparkSession, data_dir: str, config: RunConfig
                                       F.sum("r_cpa").alias("cpa_revenue"))
     calendar = spark.range(1).select(
         F.explode(F.sequence(F.lit(config.start), F.lit(config.end))).alias("day"))
-    # The calendar has one row per day of the range: a bounded broadcast.
-    out = F.broadcast(calendar).join(per_day, "day", "left")
+    out = calendar.join(per_day, "day", "left")
     return out.select(
         "day",
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("views", "cpc_clicks", "cpa_clicks")],
@@ -152,7 +155,7 @@ def log_quality_report(spark: SparkSession, data_dir: str, quarantine_dir: str |
     quarantine and the row counts from the ``day`` column alone, so each log
     is read in full once.
     """
-    target = quarantine_dir or job_dir(spark, "quarantine", "log_quality")
+    target = quarantine_dir or job_dir(spark, "quarantine", "log_quality", source_tag(data_dir))
     reports = []
     for log, failures in (("page_views", U.view_rule_failures()),
                           ("cpc_clicks", U.click_rule_failures(action=False)),
@@ -160,7 +163,7 @@ def log_quality_report(spark: SparkSession, data_dir: str, quarantine_dir: str |
         raw = load_table(spark, data_dir, log)
         path = os.path.join(target, log)
         quarantine = raw.withColumn("failed_rules", failures).where(F.size("failed_rules") > 0)
-        quarantine.write.mode("overwrite").partitionBy("day").parquet(path)
+        quarantine.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(path)
         # Read with the written schema: a log with no rejected rows leaves no files.
         rejected = spark.read.schema(quarantine.schema).parquet(path).groupBy("day").agg(
             F.count_if(F.array_contains("failed_rules", "user_key")).alias("bad_user"),

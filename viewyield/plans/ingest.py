@@ -14,7 +14,7 @@ from viewyield.functions.columns import cpa_click_kept, cpc_click_kept, cpc_reve
 from viewyield.operators import attribution as A
 from viewyield.operators.ingest import split_clicks, split_views, write_day_partitions
 from viewyield.plans.common import clean_logs
-from viewyield.session import job_dir
+from viewyield.session import job_dir, source_tag
 from viewyield.sources.tables import load_table
 
 
@@ -30,11 +30,11 @@ def view_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     to ``quarantine`` with the rules they failed. Passing ``days`` re-ingests
     those days only, replacing their partitions and leaving the others.
     """
-    root = out_dir or job_dir(spark, "ingest", "views")
+    root = out_dir or job_dir(spark, "ingest", "views", source_tag(data_dir))
     access = _only_days(load_table(spark, data_dir, "page_views", check=True), days)
     clean, rejected = split_views(access)
-    write_day_partitions(clean, os.path.join(root, "clean"))
-    write_day_partitions(rejected, os.path.join(root, "quarantine"))
+    write_day_partitions(clean, os.path.join(root, "clean"), days)
+    write_day_partitions(rejected, os.path.join(root, "quarantine"), days)
     # Read with the written schema: a table with no clean rows has no files.
     return spark.read.schema(clean.schema).parquet(os.path.join(root, "clean")).select(
         "day", "hour", "ts", "user_key", "path", "item_id")
@@ -43,20 +43,20 @@ def view_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def click_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      days: Sequence[date] | None = None) -> DataFrame:
     """One clean day-partitioned table of priced clicks from both click logs."""
-    root = out_dir or job_dir(spark, "ingest", "clicks")
+    root = out_dir or job_dir(spark, "ingest", "clicks", source_tag(data_dir))
     cpc_clean, cpc_rejected = split_clicks(
         _only_days(load_table(spark, data_dir, "cpc_clicks", check=True), days), "cpc")
     cpa_clean, cpa_rejected = split_clicks(
         _only_days(load_table(spark, data_dir, "cpa_clicks", check=True), days), "cpa")
     clean = cpc_clean.unionByName(cpa_clean)
-    write_day_partitions(clean, os.path.join(root, "clean"))
-    write_day_partitions(cpc_rejected, os.path.join(root, "quarantine", "cpc_clicks"))
-    write_day_partitions(cpa_rejected, os.path.join(root, "quarantine", "cpa_clicks"))
+    write_day_partitions(clean, os.path.join(root, "clean"), days)
+    write_day_partitions(cpc_rejected, os.path.join(root, "quarantine", "cpc_clicks"), days)
+    write_day_partitions(cpa_rejected, os.path.join(root, "quarantine", "cpa_clicks"), days)
     return spark.read.schema(clean.schema).parquet(os.path.join(root, "clean")).select(
         "channel", "click_id", "day", "ts", "user_key", "item_id", "revenue")
 
 
-def daily_cpm_from_logs(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def daily_cpm_from_logs(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Daily revenue per view per product, built from the raw logs.
 
     Attribution works within a day: a (user, product) pair's clicks of a day

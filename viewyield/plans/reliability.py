@@ -11,7 +11,7 @@ from viewyield.config import DEFAULT_RUN, RunConfig
 from viewyield.operators import daily as D
 from viewyield.operators.reliability import filter_reliable, score_precision
 from viewyield.plans.revenue import revenue_per_view
-from viewyield.session import job_dir
+from viewyield.session import job_dir, source_tag
 from viewyield.sources.csv_io import read_stats_csv, write_csv
 from viewyield.sources.tables import load_table
 
@@ -33,7 +33,7 @@ def reliable_items_report(spark: SparkSession, data_dir: str, config: RunConfig
     reliable = filter_reliable(_scored_flagship(spark, data_dir, config, threshold_pct),
                                alpha=0.10, digits=4)
     result = reliable.select("item_id", "cpm_avg", "sd", "n", "pvalue")
-    path = out_dir or job_dir(spark, "reliable_items")
+    path = out_dir or job_dir(spark, "reliable_items", source_tag(data_dir, config, threshold_pct))
     write_csv(result, path)
     return read_stats_csv(spark, path, result.schema)
 

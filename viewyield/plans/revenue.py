@@ -18,7 +18,7 @@ from viewyield.operators.cleaning import (
     filter_valid_users,
 )
 from viewyield.plans.common import clean_logs
-from viewyield.session import job_dir
+from viewyield.session import job_dir, source_tag
 from viewyield.sources.tables import load_table, scan_date_range
 
 
@@ -124,7 +124,7 @@ def revenue_per_view_by_buckets(spark: SparkSession, data_dir: str, config: RunC
     cpc = load_table(spark, data_dir, "cpc_clicks", check=True)
     cpa = load_table(spark, data_dir, "cpa_clicks", check=True)
     stats = revenue_per_view(access, cpc, cpa, config)
-    path = run_output_path(out_dir or job_dir(spark, "revenue_per_view"), config)
+    path = run_output_path(out_dir or job_dir(spark, "revenue_per_view", source_tag(data_dir, config)), config)
     stats.write.mode("overwrite").parquet(path)
     return spark.read.schema(stats.schema).parquet(path)
 
@@ -135,7 +135,7 @@ def revenue_conservation_check(spark: SparkSession, data_dir: str,
 
     The total comes straight from the cleaned click rows; the two parts come
     from the per-pair attribution, so a pair lost or counted twice shows up.
-    The row fails with an error when evaluated if the split does not balance.
+    Raises ``ValueError`` if the split does not balance.
     """
     logs = clean_logs(spark, data_dir, config)
     none = F.lit(None).cast("double")
@@ -151,9 +151,8 @@ def revenue_conservation_check(spark: SparkSession, data_dir: str,
           for c in ("total", "attributed", "orphan")])
     gap = F.abs(F.col("total_revenue") - F.col("attributed_revenue") - F.col("orphan_revenue"))
     balanced = gap <= F.lit(1e-6) * F.greatest(F.lit(1.0), F.col("total_revenue"))
-    return sums.select(
-        "total_revenue", "attributed_revenue", "orphan_revenue",
-        F.when(balanced, F.lit(True))
-        .otherwise(F.raise_error(F.lit("click revenue does not split into attributed and orphan revenue")))
-        .cast("boolean").alias("balanced"),
-    )
+    checked = sums.select("total_revenue", "attributed_revenue", "orphan_revenue", balanced.alias("balanced"))
+    row = checked.first()
+    if not row["balanced"]:
+        raise ValueError(f"click revenue does not split into attributed and orphan revenue: {row}")
+    return spark.createDataFrame([row], checked.schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewyield.config import PROBE_ITEM
 from viewyield.operators import tuning as TU
 from viewyield.operators.reliability import filter_reliable, precision_halfwidth, score_precision
-from viewyield.session import job_dir
+from viewyield.session import job_dir, source_tag
 from viewyield.sources.csv_io import export_runs, read_runs, read_stats_csv, write_csv
 from viewyield.sources.schemas import ITEM_STATS_EXPORT, RUN_EXPORTS
 from viewyield.sources.tables import load_table
@@ -51,7 +51,7 @@ def run_comparison_summary(spark: SparkSession, data_dir: str, probe_item: int =
     The statistics travel as one CSV export per run, as analysts download
     them; they are read back tagged with the run id of each export.
     """
-    path = exports_dir or job_dir(spark, "run_exports_csv")
+    path = exports_dir or job_dir(spark, "run_exports_csv", source_tag(data_dir))
     export_runs(load_table(spark, data_dir, "run_exports"), path)
     exports = read_runs(spark, path, ITEM_STATS_EXPORT, run_ids=list(GRID_RUNS))
     scored = score_precision(exports, 10)
@@ -68,7 +68,7 @@ def run_pvalue_matrix(spark: SparkSession, data_dir: str, probe_item: int = PROB
                       out_dir: str | None = None) -> DataFrame:
     """The probe's p-value per grid run as a 6 x 3 table (column by column), 4 digits."""
     table = TU.pivot_runs(_probe_per_grid_run(spark, data_dir, probe_item), "pvalue", digits=4)
-    path = out_dir or job_dir(spark, "run_matrix", "pvalue")
+    path = out_dir or job_dir(spark, "run_matrix", "pvalue", source_tag(data_dir, probe_item))
     write_csv(table, path)
     return read_stats_csv(spark, path, table.schema).orderBy("row")
 
@@ -77,7 +77,7 @@ def run_cpm_matrix(spark: SparkSession, data_dir: str, probe_item: int = PROBE_I
                    out_dir: str | None = None) -> DataFrame:
     """The probe's mean revenue per view per grid run as a 6 x 3 table, 2 digits."""
     table = TU.pivot_runs(_probe_per_grid_run(spark, data_dir, probe_item), "cpm_avg", digits=2)
-    path = out_dir or job_dir(spark, "run_matrix", "cpm_avg")
+    path = out_dir or job_dir(spark, "run_matrix", "cpm_avg", source_tag(data_dir, probe_item))
     write_csv(table, path)
     return read_stats_csv(spark, path, table.schema).orderBy("row")
 
@@ -104,6 +104,6 @@ def item_precision_halfwidth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export run statistics to CSV with a header and read them back with the schema."""
-    path = out_dir or job_dir(spark, "stats_csv")
+    path = out_dir or job_dir(spark, "stats_csv", source_tag(data_dir))
     write_csv(load_table(spark, data_dir, "run_exports"), path, null_token="NULL")
     return read_stats_csv(spark, path, RUN_EXPORTS, null_token="NULL")

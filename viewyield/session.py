@@ -6,6 +6,7 @@ cluster names in ``spark.checkpoint.dir``, which every executor can reach.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import tempfile
@@ -98,6 +99,16 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "viewyield", *parts)
 
 
+def source_tag(source: str, *settings: object) -> str:
+    """A folder name for one source path and the settings of a job over it.
+
+    Paths with a scheme stay as they are; local ones are made absolute, so that
+    the name doesn't depend on the folder a job is started from.
+    """
+    path = source if "://" in source else os.path.abspath(source)
+    return hashlib.sha1(repr((path, *map(str, settings))).encode()).hexdigest()[:16]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a checkpoint in the shared folder.
 

@@ -25,7 +25,7 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str, null_token: str | None = None,
               partition_by: list[str] | None = None) -> None:
     """Write a CSV folder with a header, replacing old output."""
-    writer = _csv_ready(df).write.mode("overwrite").option("header", True)
+    writer = _csv_ready(df).write.mode("overwrite").option("partitionOverwriteMode", "static").option("header", True)
     if null_token is not None:
         writer = writer.option("nullValue", null_token)
     if partition_by:

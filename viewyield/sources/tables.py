@@ -30,10 +30,11 @@ def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None
     """Fail unless the stored columns and types equal the declared schema.
 
     Only the Parquet footer is read. Nullability is not compared: every column
-    is treated as nullable.
+    is treated as nullable. Neither is the order of columns: in a table written
+    by day, the day column comes last.
     """
     stored = spark.read.parquet(path).schema
-    if _comparable(stored) != _comparable(declared):
+    if sorted(_comparable(stored)) != sorted(_comparable(declared)):
         raise ValueError(
             f"schema of {path} differs from the declared one:\n"
             f"  stored:   {_comparable(stored)}\n  declared: {_comparable(declared)}")
