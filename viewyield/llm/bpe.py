@@ -157,14 +157,23 @@ def read_spec(tokenizer_file: str) -> str:
         return f.read()
 
 
+def _encoded(texts: pa.Array, bpe: Bpe) -> pa.Array:
+    ids = [bpe.encode(t.as_py() or "") for t in texts]
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def _decoded(rows: pa.Array, bpe: Bpe) -> pa.Array:
+    # Through numpy: Arrow's own conversion to Python numbers takes ten times as long.
+    return pa.array([bpe.decode(r.values.to_numpy(zero_copy_only=False).tolist() if r.is_valid else ()) for r in rows],
+                    pa.string())
+
+
 def encode_column(text: Column, spec: str) -> Column:
     """Token ids of a text column as ``array<int>``; a null text encodes as an empty one."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe = _loaded(spec)
-        ids = [bpe.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        return _encoded(texts, _loaded(spec))
     return encode(text)
 
 
@@ -172,15 +181,24 @@ def decode_column(ids: Column, spec: str) -> Column:
     """Text of an ``array<int>`` column of token ids; null ids decode as an empty text."""
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        bpe = _loaded(spec)
-        return pa.array([bpe.decode(r.values.to_pylist() if r.is_valid else ()) for r in rows], pa.string())
+        return _decoded(rows, _loaded(spec))
     return decode(ids)
 
 
 def encode_and_decode(docs: DataFrame, spec: str) -> DataFrame:
-    """``docs`` with columns ``token_ids`` and ``decoded`` of its ``text``; columns of those names are replaced."""
-    encoded = docs.withColumn("token_ids", encode_column(F.col("text"), spec))
-    return encoded.withColumn("decoded", decode_column(F.col("token_ids"), spec))
+    """``docs`` with columns ``token_ids`` and ``decoded`` of its ``text``; columns of those names are replaced.
+
+    One function does both. As two columns, Spark would run them in one step and
+    encode every text twice, once for each.
+    """
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe = _loaded(spec)
+        ids = _encoded(texts, bpe)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, bpe)], ["token_ids", "decoded"])
+
+    return docs.withColumn("token_ids", both(F.col("text"))).withColumns(
+        {"token_ids": F.col("token_ids.token_ids"), "decoded": F.col("token_ids.decoded")})
 
 
 def default_tokenizer() -> str:
