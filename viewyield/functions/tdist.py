@@ -109,3 +109,34 @@ def t_quantile(prob: float, df, iterations: int = 56) -> Column:
     bounds = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, step)
     return (F.when(v == 1, one_df).when(v == 2, two_df)
             .when(v >= 3, (bounds["lo"] + bounds["hi"]) / 2))
+
+
+# Counts up to this one are tried with the exact tail; larger ones follow from the quantile's expansion,
+# whose error is below 1e-10 from here on.
+EXACT_REPLICATES = 257
+
+
+def replicates_needed(mean="cpm_avg", sd="sd", threshold_pct: float = 10, alpha: float = 0.10) -> Column:
+    """Smallest replicate count at which ``precision_pvalue`` falls below ``alpha``, mean and spread unchanged.
+
+    At least 2, with no upper limit. Null when the mean is 0 or an input is null.
+    """
+    mean, sd = _col(mean), _col(sd)
+
+    def halve(acc, _i):
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2)
+        return F.when(precision_pvalue(mean, sd, mid, threshold_pct) < alpha,
+                      F.struct(acc["lo"].alias("lo"), mid.alias("hi"))) \
+            .otherwise(F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi")))
+
+    start = F.struct(F.lit(2).cast("long").alias("lo"), F.lit(EXACT_REPLICATES + 1).cast("long").alias("hi"))
+    steps = F.sequence(F.lit(1), F.lit(math.ceil(math.log2(EXACT_REPLICATES))))
+    exact = F.aggregate(steps, start, halve)["hi"]
+
+    # The count k solves k = (q(k - 1) * sd / shift)^2; q hardly depends on k here, so a few steps settle it.
+    x = NormalDist().inv_cdf(1 - alpha / 2)
+    ratio = sd / F.abs(mean * F.lit(float(threshold_pct)) / F.lit(100.0))
+    solved = F.aggregate(F.sequence(F.lit(1), F.lit(6)), F.pow(F.lit(x) * ratio, 2) + F.lit(2.0),
+                         lambda k, _i: F.pow(_expansion_estimate(x, k - 1) * ratio, 2))
+    return F.when((mean != 0) & sd.isNotNull(),
+                  F.when(exact <= EXACT_REPLICATES, exact).otherwise(F.floor(solved) + 1))

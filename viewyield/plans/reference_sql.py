@@ -533,3 +533,46 @@ CATEGORY_REVENUE_PER_VIEW_SQL = f"""WITH {attribution_ctes()}, per_item AS (
 SELECT i.category_id, COUNT(*) AS n_items, SUM(p.views) AS views, SUM(p.revenue) AS revenue,
        SUM(p.revenue) / SUM(p.views) AS cpm
 FROM per_item p LEFT JOIN item_dict i ON p.item_id = i.id GROUP BY i.category_id"""
+
+
+def _period_buckets(span: str) -> str:
+    return f"(WITH {attribution_ctes(span=span)} SELECT item_id, bucket, cpm FROM buckets)"
+
+
+REVENUE_PER_VIEW_CHANGE_SQL = f"""WITH stats AS (
+  SELECT b.item_id, COUNT(*) AS n, AVG(b.cpm) AS cpm_before, AVG(a.cpm) AS cpm_after, STDDEV_SAMP(a.cpm - b.cpm) AS sd
+  FROM {_period_buckets("DATE '2025-10-01' AND DATE '2025-10-31'")} b
+  JOIN {_period_buckets("DATE '2025-11-01' AND DATE '2025-11-30'")} a
+    ON a.item_id = b.item_id AND a.bucket IS NOT DISTINCT FROM b.bucket
+  GROUP BY b.item_id HAVING COUNT(*) > 30
+), changed AS (SELECT *, cpm_after - cpm_before AS change FROM stats)
+SELECT item_id, n, cpm_before, cpm_after, change, sd, {pvalue_sql('change', 'sd', 'n', 100)} AS pvalue FROM changed"""
+
+STAFF_TRAFFIC_EFFECT_SQL = f"""WITH {attribution_ctes()}, staff AS (
+  SELECT user_key FROM cpc_clicks WHERE state = 0 AND user_key <> ''
+  UNION SELECT user_key FROM cpa_clicks WHERE state = 0 AND user_key <> ''
+), without AS (
+  SELECT item_id, AVG(cpm) AS cpm_avg_no_staff FROM (
+    SELECT item_id, bucket, (SUM(coalesce(cpa_revenue, 0)) + SUM(coalesce(cpc_revenue, 0))) / SUM(n_views) AS cpm
+    FROM attributed WHERE user_key NOT IN (SELECT user_key FROM staff) GROUP BY item_id, bucket)
+  GROUP BY item_id
+), counts AS (
+  SELECT item_id, SUM(n_views) AS views,
+         coalesce(SUM(n_views) FILTER (user_key IN (SELECT user_key FROM staff)), 0) AS staff_views
+  FROM attributed GROUP BY item_id
+)
+SELECT s.item_id, c.views, c.staff_views, s.cpm_avg, w.cpm_avg_no_staff
+FROM item_stats s JOIN counts c USING (item_id) LEFT JOIN without w USING (item_id)
+WHERE s.cpm_avg > 0 AND s.n > 30"""
+
+ATTRIBUTION_LAG_PROFILE_SQL = f"""WITH views AS ({VIEW_LOG_INGEST_SQL}), clicks AS (
+  SELECT row_number() OVER () AS id, user_key, item_id, ts, revenue FROM ({CLICK_LOG_INGEST_SQL})
+), seen AS (
+  SELECT c.id, MAX(v.ts) FILTER (v.ts <= c.ts) AS latest, COUNT(v.ts) AS n_views
+  FROM clicks c LEFT JOIN views v ON v.user_key = c.user_key AND v.item_id = c.item_id GROUP BY c.id
+), lags AS (
+  SELECT CASE WHEN latest IS NOT NULL THEN 'before' WHEN n_views > 0 THEN 'after' ELSE 'none' END AS match,
+         (epoch_us(c.ts) - epoch_us(latest)) // 86400000000 AS lag_days, coalesce(revenue, 0) AS revenue
+  FROM clicks c JOIN seen USING (id)
+)
+SELECT match, lag_days, COUNT(*) AS clicks, SUM(revenue) AS revenue FROM lags GROUP BY ALL"""

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewyield.config import DEFAULT_RUN, RunConfig
 from viewyield.operators import daily as D
 from viewyield.operators.reliability import filter_reliable, score_precision
-from viewyield.plans.revenue import revenue_per_view
+from viewyield.plans.revenue import flagship_stats
 from viewyield.session import job_dir, source_tag
 from viewyield.sources.csv_io import read_stats_csv, write_csv
 from viewyield.sources.tables import load_table
@@ -18,10 +16,7 @@ from viewyield.sources.tables import load_table
 
 def _scored_flagship(spark: SparkSession, data_dir: str, config: RunConfig,
                      threshold_pct: float = 10) -> DataFrame:
-    stats = revenue_per_view(load_table(spark, data_dir, "page_views"),
-                             load_table(spark, data_dir, "cpc_clicks"),
-                             load_table(spark, data_dir, "cpa_clicks"), config, with_array=False)
-    return score_precision(stats, threshold_pct=threshold_pct)
+    return score_precision(flagship_stats(spark, data_dir, config), threshold_pct=threshold_pct)
 
 
 def reliable_items_report(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN,

@@ -108,6 +108,12 @@ def revenue_per_view(access: DataFrame, cpc: DataFrame, cpa: DataFrame,
     return A.stamp_run(stats, config.start, config.end)
 
 
+def flagship_stats(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """The flagship run's statistics as a lazy frame, neither written nor holding the bucket values."""
+    return revenue_per_view(load_table(spark, data_dir, "page_views"), load_table(spark, data_dir, "cpc_clicks"),
+                            load_table(spark, data_dir, "cpa_clicks"), config, with_array=False)
+
+
 def run_output_path(out_dir: str, config: RunConfig) -> str:
     return os.path.join(out_dir, f"start={config.start}_end={config.end}_groups={config.n_groups}")
 
