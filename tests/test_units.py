@@ -20,7 +20,7 @@ from viewyield.operators import tuning as TU
 from viewyield.operators.cleaning import clean_cpa, clean_cpc, clean_views
 from viewyield.operators.reliability import filter_reliable, precision_halfwidth, score_precision
 from viewyield.plans.revenue import revenue_per_view
-from viewyield.session import MAX_SHUFFLE_PARTITIONS, SPLIT_BYTES, scale_conf
+from viewyield.session import INPUT_PER_SHUFFLE_PARTITION, SPLIT_BYTES, scale_conf
 from viewyield.sources.schemas import CPA_CLICKS, CPC_CLICKS, PAGE_VIEWS
 
 DAY = date(2025, 10, 1)
@@ -281,13 +281,11 @@ def test_offer_csv_null_token_and_run_exports(spark, tmp_path):
 
 
 def test_scale_conf_sizes_partitions_from_the_input():
-    big = scale_conf(100 * 10**12, cores=8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    big = scale_conf(100_000 * INPUT_PER_SHUFFLE_PARTITION, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
     assert big["spark.sql.files.maxPartitionBytes"] == str(SPLIT_BYTES)
-    mid = scale_conf(1000 * SPLIT_BYTES, cores=100)
+    mid = scale_conf(1000 * INPUT_PER_SHUFFLE_PARTITION, cores=100)
     assert int(mid["spark.sql.shuffle.partitions"]) == 1000
     assert mid["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "1000"
     # A tiny input still gives two waves of tasks.
     assert int(scale_conf(10, cores=8)["spark.sql.shuffle.partitions"]) == 16
-    # More cores than the cap allows keep two partitions per core.
-    assert int(scale_conf(10**15, cores=40_000)["spark.sql.shuffle.partitions"]) == 80_000

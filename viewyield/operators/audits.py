@@ -22,17 +22,20 @@ def bucket_distribution(users: DataFrame, n_groups: int = 90) -> DataFrame:
             .groupBy("bucket").agg(F.count(F.lit(1)).alias("n_users")))
 
 
-def approx_bucket_distribution(access: DataFrame, n_groups: int = 90, rsd: float = 0.005,
-                               status: str = OK_STATUS) -> DataFrame:
-    """Distinct users per bucket estimated with HyperLogLog++ sketches, one per bucket.
+def approx_bucket_distribution(access: DataFrame, n_groups: int = 90, log2_registers: int = 15,
+                               status: str = OK_STATUS, merge_groups: int = 64) -> DataFrame:
+    """Distinct users per bucket estimated with HyperLogLog sketches.
 
-    No shuffle of user keys: each task merges sketches of at most
-    ``n_groups + 1`` buckets. ``rsd`` 0.005 keeps the error of a bucket with
-    more than a thousand users well under 3%.
+    No shuffle of user keys: each scan task sends one sketch per bucket. They are
+    merged in ``merge_groups`` groups of tasks first, so no task merges all sketches
+    of a bucket. 2^15 registers keep the standard error at 0.6%.
     """
     rows = access.where((F.col("status") == F.lit(status)) & F.col("user_key").isNotNull())
-    return (rows.select(bucket_of("user_key", n_groups).alias("bucket"), "user_key")
-            .groupBy("bucket").agg(F.approx_count_distinct("user_key", rsd).alias("n_users")))
+    # Keys are hashed first because sketches skip empty strings.
+    hashed = rows.select(bucket_of("user_key", n_groups).alias("bucket"), F.xxhash64("user_key").alias("user"),
+                         (F.spark_partition_id() % merge_groups).alias("part"))
+    sketches = hashed.groupBy("bucket", "part").agg(F.hll_sketch_agg("user", log2_registers).alias("sketch"))
+    return sketches.groupBy("bucket").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_users"))
 
 
 def lookup_user(access: DataFrame, day, user_key: str) -> DataFrame:

@@ -31,24 +31,19 @@ RECOMMENDED_CONF = {
 # in memory with room to spare on a few-GB executor core.
 SPLIT_BYTES = 256 * 1024 * 1024
 
-# Upper bound on the initial shuffle partition count. Past it the driver's
-# per-(map, reduce) bookkeeping costs more than larger partitions, which
-# spill to disk and are split further by adaptive skew handling.
-MAX_SHUFFLE_PARTITIONS = 50_000
+# Bytes of raw logs behind one shuffle partition. Shuffles carry short keys and
+# combined sums, not the request texts, so this much input fills a small partition.
+INPUT_PER_SHUFFLE_PARTITION = 8 * SPLIT_BYTES
 
 
 def scale_conf(input_bytes: int, cores: int) -> dict[str, str]:
     """Partition settings for jobs reading ``input_bytes`` of logs on ``cores`` executor cores.
 
-    Scans split at ``SPLIT_BYTES``. Every shuffle in these jobs follows a
-    map-side combine, so the input size bounds its volume: the initial
-    partition count gives ``SPLIT_BYTES`` per partition for a shuffle as
-    large as the input (at least two waves of tasks, at most
-    ``MAX_SHUFFLE_PARTITIONS``), and adaptive execution coalesces the
-    partitions of smaller shuffles up to the advisory size.
+    Scans split at ``SPLIT_BYTES``. Shuffles start with one partition per
+    ``INPUT_PER_SHUFFLE_PARTITION`` of input, at least two waves of tasks;
+    adaptive execution joins the partitions that turn out small.
     """
-    partitions = math.ceil(max(input_bytes, 1) / SPLIT_BYTES)
-    partitions = min(max(partitions, 2 * cores), max(MAX_SHUFFLE_PARTITIONS, 2 * cores))
+    partitions = max(math.ceil(input_bytes / INPUT_PER_SHUFFLE_PARTITION), 2 * cores)
     return {
         "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
         "spark.sql.shuffle.partitions": str(partitions),
