@@ -1,13 +1,13 @@
 """Removes exact byte strings that an earlier document has already.
 
-A sparse form of distributed prefix doubling. Every start position of a string of
-``LENGTH`` bytes has a rank by half that length (a hash). Neighbouring positions
-are represented by the smallest rank among the halves inside their string, so one
-row stands for about 13 positions, and equal strings always share it. Spark sorts
-the rows by that rank. Positions whose rank is unique are done. Where all rows of
-a rank also agree in the text around it, the smallest document settles them at
-once. The few others are ranked again by the pair (rank at the position, rank at
-half the length further on), which reaches the full length.
+A sparse form of distributed prefix doubling. Every start position has a rank by
+the next ``HALF`` bytes (a hash). Pairs of these ranks at growing offsets rank
+longer strings, up to ``LENGTH`` bytes. In each pass, neighbouring positions are
+represented by the smallest rank inside their string of ``LENGTH`` bytes, so one
+row stands for many positions, and equal strings always share it. Spark sorts the
+rows by that rank. Positions whose rank is unique are done. Where all rows of a
+rank also agree in the text around it, the smallest document settles them at
+once. Only the others go on to the next offset.
 """
 
 from __future__ import annotations
@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewyield.llm.common import read_table, stored
-from viewyield.llm.shingling import SubstringHashes
+from viewyield.llm.shingling import SubstringHashes, mix
 
 LENGTH = 50
 HALF = LENGTH // 2
 
+# Offsets of the paired ranks after the first pass; the last one reaches the full length.
+MIDDLE, LAST = HALF // 2 + 1, LENGTH - HALF
+
 
 def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of each ``width`` values in a row, from minima over powers of two."""
@@ -37,17 +40,36 @@ def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def position_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of start positions with one smallest rank: rank, hash of all the text they cover, first and last start."""
+def position_runs(data: bytes, offset: int = 0, start: np.ndarray | None = None, end: np.ndarray | None = None,
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of start positions with one smallest rank: rank, hash of the text they cover, first and last start.
+
+    Ranks are pairs at ``offset``, or single ones if it is 0. Given ``start`` and
+    ``end``, only positions within these spans (last ones included) count.
+    """
     if len(data) < LENGTH:
         empty = np.zeros(0, np.int64)
         return empty, empty, empty, empty
     hashes = SubstringHashes(data)
-    least = _least_in_window(hashes.of_length(HALF), LENGTH - HALF + 1)
-    cuts = np.flatnonzero(least[1:] != least[:-1]) + 1
+    ranks = hashes.of_length(HALF)
+    if offset:
+        ranks = mix(ranks[:-offset] + mix(ranks[offset:]))
+    least = _least_in_window(ranks, LENGTH - HALF - offset + 1)
+    cut = least[1:] != least[:-1]
+    if start is not None:
+        steps = np.zeros(len(least) + 1, np.int32)
+        np.add.at(steps, start, 1)
+        np.add.at(steps, end + 1, -1)
+        asked = np.cumsum(steps[:-1]) > 0
+        cut |= asked[1:] != asked[:-1]
+    cuts = np.flatnonzero(cut) + 1
     first = np.concatenate([[0], cuts])
     last = np.concatenate([cuts, [len(least)]]) - 1
-    return least[first].view(np.int64), hashes.of(first, last + LENGTH).view(np.int64), first, last
+    if start is not None:
+        first, last = first[asked[first]], last[asked[first]]
+    # A pair that reaches the full length is the string itself, so all starts of such a run are alike.
+    covered = first if offset == LAST else last
+    return least[first].view(np.int64), hashes.of(first, covered + LENGTH).view(np.int64), first, last
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,15 +87,44 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held, strict=True)], names=names)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each start position of the open runs, with its pair of ranks."""
+def _paired_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The open runs of each text, cut anew by pairs at the middle offset, with the text they cover."""
     for batch in batches:
         for doc_id, text, runs in zip(*batch.columns, strict=True):
-            ranks = SubstringHashes(text.as_py().encode("utf-8")).of_length(HALF).view(np.int64)
-            at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs.as_py()])
+            data, spans = text.as_py().encode("utf-8"), runs.values
+            rank, around, first, last = position_runs(
+                data, MIDDLE, spans.field("first").to_numpy(), spans.field("last").to_numpy())
+            covered = [data[a:b + LENGTH] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ranks[at]), pa.array(ranks[at + HALF]), pa.array(np.full(len(at), doc_id.as_py())), pa.array(at)],
-                names=["rank", "next_rank", "doc_id", "first"])
+                [pa.array(rank), pa.array(around), pa.array(np.full(len(rank), doc_id.as_py())), pa.array(first),
+                 pa.array(last), pa.array(covered, pa.binary())],
+                names=["rank", "around", "doc_id", "first", "last", "covered"])
+
+
+def _full_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct string of the full length in the text of the open runs."""
+    names = ["rank", "around", "doc_id", "first", "last"]
+    for batch in batches:
+        held = []
+        for doc_id, start, covered in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+            rank, around, first, last = position_runs(covered.as_py(), LAST)
+            held.append((rank, around, np.full(len(rank), doc_id), first + start, last + start))
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held, strict=True)], names=names)
+
+
+def _settled(runs: DataFrame, name: str) -> DataFrame:
+    """Runs that an earlier document has (``repeated``), and those that their rank leaves open.
+
+    A ``covered`` text is only kept for the open ones.
+    """
+    same_rank, same_text = Window.partitionBy("rank"), Window.partitionBy("rank", "around")
+    ranked = (runs.withColumn("low", F.min("around").over(same_rank)).withColumn("high", F.max("around").over(same_rank))
+              .withColumn("repeated", F.min("doc_id").over(same_text) < F.col("doc_id")))
+    if "covered" in runs.columns:
+        ranked = ranked.withColumn("covered", F.when(~F.col("repeated"), F.col("covered")))
+    return stored(ranked.where(F.col("repeated") | (F.col("low") != F.col("high")))
+                  .drop("rank", "around", "low", "high"), name)
 
 
 def repeated_positions(docs: DataFrame) -> DataFrame:
@@ -81,22 +132,15 @@ def repeated_positions(docs: DataFrame) -> DataFrame:
 
     Positions count the UTF-8 bytes of ``text``.
     """
+    run = "rank long, around long, doc_id long, first long, last long"
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    runs = docs.mapInArrow(_runs, "rank long, around long, doc_id long, first long, last long")
-    same_text, same_rank = Window.partitionBy("rank", "around"), Window.partitionBy("rank")
-    ranked = (runs.withColumn("earliest", F.min("doc_id").over(same_text))
-              .withColumn("low", F.min("around").over(same_rank)).withColumn("high", F.max("around").over(same_rank)))
-    done = F.col("earliest") < F.col("doc_id")
-    ranked = stored(ranked.where(done | (F.col("low") != F.col("high")))
-                    .select("doc_id", "first", "last", done.alias("repeated")), "ranked")
-    open_runs = (ranked.where("not repeated").groupBy("doc_id")
-                 .agg(F.collect_list(F.struct("first", "last")).alias("runs")))
-    pairs = docs.join(open_runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        _pairs, "rank long, next_rank long, doc_id long, first long")
-    full = Window.partitionBy("rank", "next_rank")
-    late = pairs.withColumn("earliest", F.min("doc_id").over(full)).where("earliest < doc_id")
-    return ranked.where("repeated").select("doc_id", "first", "last").unionByName(
-        late.select("doc_id", "first", F.col("first").alias("last")))
+    half = _settled(docs.mapInArrow(_runs, run), "half-ranks")
+    open_runs = half.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    paired = _settled(docs.join(open_runs, "doc_id").select("doc_id", "text", "runs")
+                      .mapInArrow(_paired_runs, f"{run}, covered binary"), "paired-ranks")
+    full = _settled(paired.where("not repeated").select("doc_id", "first", "covered").mapInArrow(_full_runs, run), "full-ranks")
+    spans = [ranked.where("repeated").select("doc_id", "first", "last") for ranked in (half, paired, full)]
+    return spans[0].unionByName(spans[1]).unionByName(spans[2])
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
