@@ -37,11 +37,18 @@ RECORDS = ("page_id long, url string, record_type string, refers_to long, payloa
 
 
 def _packed(payload: Column) -> Column:
-    """Compressed size of each payload."""
-    @F.arrow_udf("long")
-    def size(texts: pa.Array) -> pa.Array:
-        return pa.array([len(zlib.compress(t.as_buffer(), 1)) for t in texts], pa.int64())
-    return size(payload)
+    """Compressed payloads: the form in which they move between tasks."""
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        return pa.array([zlib.compress(t.as_buffer(), 1) for t in texts], pa.binary())
+    return pack(payload)
+
+
+def _unpacked(packed: Column) -> Column:
+    @F.arrow_udf("string")
+    def unpack(payloads: pa.Array) -> pa.Array:
+        return pa.array([zlib.decompress(p.as_buffer()).decode("utf-8") if p.is_valid else None for p in payloads], pa.string())
+    return unpack(packed)
 
 
 def _header(name: str, value: Column) -> Column:
@@ -70,7 +77,7 @@ def _record(date: str) -> Column:
 
 def _shards(pages: DataFrame, roll_bytes: int) -> DataFrame:
     """The shard of each block of ids, from the compressed sizes of the blocks before it in its range."""
-    sizes = pages.groupBy("id_range", "id_block").agg(F.sum(_packed(F.col("payload"))).alias("bytes"))
+    sizes = pages.groupBy("id_range", "id_block").agg(F.sum(F.octet_length("packed")).alias("bytes"))
     before = Window.partitionBy("id_range").orderBy("id_block").rowsBetween(Window.unboundedPreceding, -1)
     full = F.floor(F.coalesce(F.sum("bytes").over(before), F.lit(0)) / roll_bytes)
     return sizes.select("id_block", F.format_string("%012d-%06d", "id_range", full).alias("shard"))
@@ -88,18 +95,24 @@ def write_archive(pages: DataFrame, path: str, roll_bytes: int = ROLL_BYTES,
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select(
-        F.col("page_id").cast("long"), "url", payload.alias("payload"), F.octet_length(payload).cast("long").alias("payload_bytes"),
-        F.sha2(payload.cast("binary"), 256).alias("payload_digest"),
+        F.col("page_id").cast("long"), "url", _packed(payload).alias("packed"), F.octet_length(payload).cast("long").alias("payload_bytes"),
+        F.unhex(F.sha2(payload.cast("binary"), 256)).alias("digest"),
         F.floor(F.coalesce("page_id", F.lit(0)) / BLOCK_IDS).alias("id_block"),
         F.floor(F.coalesce("page_id", F.lit(0)) / RANGE_IDS).alias("id_range"))
-    first = (pages.where(F.col("payload_bytes") >= LEAST_SHARED).groupBy("payload_digest")
+    first = (pages.where(F.col("payload_bytes") >= LEAST_SHARED).groupBy("digest")
              .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    linked = pages.join(first, "payload_digest", "left").withColumn(
-        "refers_to", F.when(F.col("page_id") != F.col("first_id"), F.col("first_id")))
-    records = linked.join(_shards(pages, roll_bytes), "id_block").select(
-        "shard", "page_id", "url", _record(date).alias("value"))
+    # Shards and references are settled per block of ids, without payloads, so that those need only one join.
+    shared = (pages.where("page_id is not null").select("id_block", "digest").join(first, "digest")
+              .groupBy("id_block").agg(F.map_from_entries(F.collect_set(F.struct("digest", "first_id"))).alias("first_ids")))
+    blocks = _shards(pages, roll_bytes).join(shared, "id_block", "left")
+    first_id = F.col("first_ids")[F.col("digest")]
+    placed = (pages.join(blocks, "id_block").withColumn("refers_to", F.when(F.col("page_id") != first_id, first_id))
+              .select("shard", "page_id", "url", "refers_to", "payload_bytes", "digest",
+                      F.when(F.col("refers_to").isNull(), F.col("packed")).alias("packed")))
     held = f"{path}/_incomplete"
-    (records.repartition("shard").sortWithinPartitions("shard", "page_id", "url", "value").select("shard", "value")
+    (placed.repartition("shard").sortWithinPartitions("shard", "page_id", "url", "digest")
+     .withColumns({"payload": _unpacked(F.col("packed")), "payload_digest": F.lower(F.hex("digest"))})
+     .select("shard", _record(date).alias("value"))
      .write.partitionBy("shard").option("lineSep", "\r\n\r\n").option("compression", "gzip").text(held))
     return _commit(spark, held, path)
 
