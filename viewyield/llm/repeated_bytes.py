@@ -26,6 +26,11 @@ from viewyield.llm.shingling import SubstringHashes, mix
 LENGTH = 50
 HALF = LENGTH // 2
 
+RUN_COLUMNS = ["rank", "around", "doc_id", "first", "last"]
+
+# Text that is handled at a time, where texts are short.
+JOINED_BYTES = 1 << 20
+
 # Offsets of the paired ranks after the first pass; the last one reaches the full length.
 MIDDLE, LAST = HALF // 2 + 1, LENGTH - HALF
 
@@ -72,8 +77,11 @@ def position_runs(data: bytes, offset: int = 0, start: np.ndarray | None = None,
     return least[first].view(np.int64), hashes.of(first, covered + LENGTH).view(np.int64), first, last
 
 
+def _batch(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held, strict=True)], names=RUN_COLUMNS)
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["rank", "around", "doc_id", "first", "last"]
     for batch in batches:
         held, size = [], 0
         for doc_id, text in zip(batch.column(0).to_numpy(), batch.column(1), strict=True):
@@ -81,36 +89,52 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held.append((rank, around, np.full(len(rank), doc_id), first, last))
             size += len(rank)
             if size > 100_000:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held, strict=True)], names=names)
+                yield _batch(held)
                 held, size = [], 0
         if size:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held, strict=True)], names=names)
+            yield _batch(held)
 
 
 def _paired_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The open runs of each text, cut anew by pairs at the middle offset, with the text they cover."""
+    def with_covered(held: list[tuple[np.ndarray, ...]], covered: list[bytes]) -> pa.RecordBatch:
+        runs = _batch(held)
+        return pa.RecordBatch.from_arrays([*runs.columns, pa.array(covered, pa.binary())], names=[*RUN_COLUMNS, "covered"])
+
     for batch in batches:
+        held, covered, size = [], [], 0
         for doc_id, text, runs in zip(*batch.columns, strict=True):
             data, spans = text.as_py().encode("utf-8"), runs.values
             rank, around, first, last = position_runs(
                 data, MIDDLE, spans.field("first").to_numpy(), spans.field("last").to_numpy())
-            covered = [data[a:b + LENGTH] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rank), pa.array(around), pa.array(np.full(len(rank), doc_id.as_py())), pa.array(first),
-                 pa.array(last), pa.array(covered, pa.binary())],
-                names=["rank", "around", "doc_id", "first", "last", "covered"])
+            held.append((rank, around, np.full(len(rank), doc_id.as_py()), first, last))
+            covered += [data[a:b + LENGTH] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+            size += len(data)
+            if size > JOINED_BYTES:
+                yield with_covered(held, covered)
+                held, covered, size = [], [], 0
+        if held:
+            yield with_covered(held, covered)
 
 
 def _full_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each distinct string of the full length in the text of the open runs."""
-    names = ["rank", "around", "doc_id", "first", "last"]
     for batch in batches:
-        held = []
-        for doc_id, start, covered in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-            rank, around, first, last = position_runs(covered.as_py(), LAST)
-            held.append((rank, around, np.full(len(rank), doc_id), first + start, last + start))
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held, strict=True)], names=names)
+        doc_ids, starts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        texts = batch.column(2).to_pylist()
+        ends = np.cumsum([len(t) for t in texts])
+        at = 0
+        while at < len(texts):
+            # Many short texts are ranked as one; only strings inside a text count.
+            before = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, before + JOINED_BYTES)))
+            end = ends[at:to] - before
+            begin = np.concatenate([[0], end[:-1]])
+            rank, around, first, last = position_runs(b"".join(texts[at:to]), LAST, begin, end - LENGTH)
+            row = np.searchsorted(begin, first, "right") - 1
+            moved = starts[at:to][row] - begin[row]
+            yield _batch([(rank, around, doc_ids[at:to][row], first + moved, last + moved)])
+            at = to
 
 
 def _settled(runs: DataFrame, name: str) -> DataFrame:
