@@ -104,6 +104,14 @@ def test_article_text():
     assert html_text.main_text(plain) == "one long paragraph here\n\ntwo long paragraphs here"
 
 
+def test_article_directly_in_the_body():
+    """A title and two sections without an element around them are one article; an advert's links are not in it."""
+    one, two = (["many words of one section " * n] * 5 for n in (12, 4))
+    sections = "".join(f"<div>{''.join(f'<p>{p}</p>' for p in part)}</div>" for part in (one, two))
+    page = f'<body><div><a href="/">Start</a></div><h1>Title</h1>{sections}<p>The end.</p><div>(c) someone</div></body>'
+    assert html_text.main_text(page).split("\n\n") == ["Title", *[p.strip() for p in one + two], "The end."]
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "<p>é\r\n\r\nWARC/1.1\r\n" * 20
     rows = [(5, "http://a/", long), (2, "http://b/ \r\nX: y", long), (9, None, long), (3, "u", None), (4, "u", ""), (7, "u", "short"),

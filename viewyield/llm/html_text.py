@@ -4,7 +4,8 @@ Every node of a page's tree gets its characters per tag, lowered by the share of
 characters and tags that belong to links. The node whose children have the
 largest sum of densities holds the article. Its ancestors below the body take
 its place while they are at least as dense as the body, so that an article in
-several sections stays whole.
+several sections stays whole. Where its parts lie directly in the body, all of
+them and what stands between them are taken.
 
 Parts that are marked as something else (menus, adverts, forms, comments and so
 on) are cut from the tree before, as are lists that consist of links.
@@ -39,6 +40,11 @@ OTHER_PART = re.compile(
 PAGE_HEADER = re.compile(r"(?:^|\s)(?:header|masthead|site-header|page-header|banner)(?=\s|$)", re.I)
 
 
+# Elements that hold text of an article, and those that may hold anything.
+TEXT = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
+CONTAINERS = frozenset("div section header center table ul ol dl li".split())
+
+
 class Node:
     __slots__ = ("chars", "children", "density", "dropped", "link_chars", "link_tags", "parent", "tag", "tags", "total")
 
@@ -167,6 +173,39 @@ def _blocks(top: Node) -> list[str]:
     return blocks
 
 
+def _has_text(top: Node) -> bool:
+    """Whether a node is or holds a heading or paragraph with characters."""
+    stack = [top]
+    while stack:
+        at = stack.pop()
+        if not at.dropped:
+            if at.tag in TEXT and at.chars:
+                return True
+            stack.extend(c for c in at.children if not isinstance(c, str))
+    return False
+
+
+def _in_body(body: Node, best: Node) -> Node:
+    """The body without what stands before the first and after the last part of the article.
+
+    Parts are ``best``, bare text and elements that aren't mostly links; containers
+    count if they are as dense as the body or hold headings or paragraphs.
+    """
+    def is_part(child: Node | str) -> bool:
+        if isinstance(child, str):
+            return bool(child.strip())
+        if child is best:
+            return True
+        if child.dropped or not child.chars or 2 * child.link_chars > child.chars:
+            return False
+        return child.tag not in CONTAINERS or child.density >= body.density or _has_text(child)
+
+    parts = [i for i, child in enumerate(body.children) if is_part(child)]
+    whole = Node(body.tag, None)
+    whole.children = body.children[parts[0]:parts[-1] + 1]
+    return whole
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks joined by an empty line; empty if there is none."""
     comment = html.rfind("<!--")
@@ -185,7 +224,7 @@ def main_text(html: str) -> str:
                 best = node
     while best is not body and best.parent is not body and best.parent.density >= body.density:
         best = best.parent
-    return "\n\n".join(_blocks(best))
+    return "\n\n".join(_blocks(_in_body(body, best) if best.parent is body else best))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
