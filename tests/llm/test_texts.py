@@ -112,6 +112,12 @@ def test_article_directly_in_the_body():
     assert html_text.main_text(page).split("\n\n") == ["Title", *[p.strip() for p in one + two], "The end."]
 
 
+def test_only_real_comments_hide_text():
+    for head in ('<script>var s="<!--";</script>', "<style>/* <!-- */</style>", '<meta content="<!--">', "<title>a <!-- b</title>"):
+        assert html_text.main_text(f"<html><head>{head}</head><body><p>The article.</p></body></html>") == "The article.", head
+    assert html_text.main_text("<p>one<!-- a --><!--> two<!-- b --!> three<!-- open <p>four</p>") == "one two three"
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "<p>é\r\n\r\nWARC/1.1\r\n" * 20
     rows = [(5, "http://a/", long), (2, "http://b/ \r\nX: y", long), (9, None, long), (3, "u", None), (4, "u", ""), (7, "u", "short"),

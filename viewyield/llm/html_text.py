@@ -44,6 +44,9 @@ PAGE_HEADER = re.compile(r"(?:^|\s)(?:header|masthead|site-header|page-header|ba
 TEXT = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
 CONTAINERS = frozenset("div section header center table ul ol dl li".split())
 
+# A comment up to its end; one that never ends takes the rest of the page.
+COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.S)
+
 
 class Node:
     __slots__ = ("chars", "children", "density", "dropped", "link_chars", "link_tags", "parent", "tag", "tags", "total")
@@ -110,6 +113,12 @@ class Tree(HTMLParser):
         if at.parent is not None:
             self.open = at.parent
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """Where the comment at ``i`` ends; called outside scripts, styles and attribute values only."""
+        if self.open.tag in ("title", "textarea"):  # these hold plain text
+            return i + 4
+        return COMMENT.match(self.rawdata, i).end()
+
     def handle_data(self, data: str) -> None:
         self.open.children.append(data)
 
@@ -208,9 +217,6 @@ def _in_body(body: Node, best: Node) -> Node:
 
 def main_text(html: str) -> str:
     """The article of a page: its blocks joined by an empty line; empty if there is none."""
-    comment = html.rfind("<!--")
-    if comment >= 0 and html.find("-->", comment) < 0:  # a comment that never ends takes the rest of the page
-        html = html[:comment]
     tree = Tree()
     tree.feed(html)
     tree.close()
