@@ -9,7 +9,7 @@ import pytest
 from viewyield.llm.common import connected_components
 from viewyield.llm.near_duplicates import group_near_duplicates
 from viewyield.llm.repeated_bytes import LENGTH, remove_repeated
-from viewyield.llm.repeated_passages import compact_windows, find_repeated, remove_passages
+from viewyield.llm.repeated_passages import compact_windows, find_repeated, matching_stretches, remove_passages
 
 SCHEMA = "doc_id long, text string, source string, component_id string"
 
@@ -119,6 +119,14 @@ def test_every_long_common_passage_is_found(docs, texts):
                 assert covered.issuperset(range(at, at + 50)), (i, at)
 
 
+def test_a_passage_goes_on_after_an_added_word():
+    one = np.arange(1, 57, dtype=np.uint64)
+    # A word added after the twelfth changes four shingles into five and moves the rest.
+    two = np.concatenate([one[:8], np.arange(100, 105, dtype=np.uint64), one[12:]])
+    for offset in (0, -1):
+        assert [f[:2] for f in matching_stretches(one, two, {offset})] == [(0, 55)]
+
+
 def test_passages_are_cut_and_columns_stay(docs, texts):
     cut = remove_passages(docs, find_repeated(docs))
     assert cut.columns == docs.columns
