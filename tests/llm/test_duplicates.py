@@ -119,6 +119,25 @@ def test_every_long_common_passage_is_found(docs, texts):
                 assert covered.issuperset(range(at, at + 50)), (i, at)
 
 
+def test_exact_repeats_of_common_lines(spark):
+    """Two lines that also stand alone in other documents make a passage that only one earlier document has."""
+    rng = random.Random(8)
+
+    def line(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    rows, expected = [], set()
+    for _ in range(40):
+        one, two = line(30), line(30)
+        at = len(rows)
+        for words in (one, two, one + two, one, two, one + two):
+            rows.append((len(rows), " ".join(line(30) + words + line(30))))
+        expected.add((at + 5, at + 2))
+    found = {(r.doc_id, r.source_id) for r in find_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+             if r.first_word <= 30 and r.last_word >= 89}
+    assert found == expected
+
+
 def test_a_passage_goes_on_after_an_added_word():
     one = np.arange(1, 57, dtype=np.uint64)
     # A word added after the twelfth changes four shingles into five and moves the rest.

@@ -58,6 +58,14 @@ class SubstringHashes:
         return mix((self.sums[size:] - self.sums[:count]) * self.inverse[:count] + np.uint64(size))
 
 
+def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each ``size`` values in a row, in their order."""
+    powers, inverse = _powers(1 << max(16, (len(values) + 1).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers[:len(values)], dtype=np.uint64)])
+    count = max(len(sums) - size, 0)
+    return mix((sums[size:] - sums[:count]) * inverse[:count])
+
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
