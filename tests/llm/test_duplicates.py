@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from viewyield.llm.common import connected_components
-from viewyield.llm.near_duplicates import group_near_duplicates
+from viewyield.llm.near_duplicates import BANDS, ROWS, group_near_duplicates, signature
 from viewyield.llm.repeated_bytes import LENGTH, remove_repeated
 from viewyield.llm.repeated_passages import compact_windows, find_repeated, matching_stretches, remove_passages
 
@@ -67,6 +67,15 @@ def test_groups_equal_all_pairs(docs, texts):
         assert (found[i].n_shingles, found[i].component_id, found[i].kept) == (len(one), root(i), root(i) == i), i
 
 
+def test_very_short_texts_share_a_band():
+    """Sets of three and four shingles with three in common are linked."""
+    rng = np.random.default_rng(6)
+    for _ in range(1000):
+        four = rng.integers(0, 1 << 64, 4, np.uint64)
+        one, two = (signature(np.sort(x))[:BANDS * ROWS].reshape(BANDS, ROWS) for x in (four, four[:3]))
+        assert (one == two).all(axis=1).any()
+
+
 def test_repeated_bytes_equal_brute_force(docs, texts):
     seen: dict[bytes, int] = {}
     for i, text in enumerate(texts):

@@ -38,24 +38,20 @@ BLOCK = 1024
 
 SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary"
 
-_OTHER_BIN = np.random.default_rng(11).integers(0, BINS, (64, BINS))
+# A random order of all bins for each bin: the rank of bin i for bin j is at [i, j].
+_RANK = np.random.default_rng(11).permuted(np.tile(np.arange(BINS, dtype=np.int16)[:, None], BINS), axis=0)
 
 
 def signature(distinct: np.ndarray) -> np.ndarray:
-    """Smallest hash of each bin, from sorted distinct hashes; empty bins are filled from others."""
+    """Smallest hash of each bin, from sorted distinct hashes; empty bins take that of the first full one in their own order."""
     edges = np.searchsorted(distinct, np.arange(BINS, dtype=np.uint64) << np.uint64(56))
     ends = np.append(edges[1:], len(distinct))
     full = edges < ends
     least = distinct[np.minimum(edges, len(distinct) - 1)]
-    out, missing = least.copy(), ~full
-    for other in _OTHER_BIN:
-        if not missing.any():
-            return out
-        usable = missing & full[other]
-        out[usable] = least[other[usable]]
-        missing &= ~usable
-    out[missing] = distinct[0]
-    return out
+    usable, missing = np.flatnonzero(full), np.flatnonzero(~full)
+    if len(missing):
+        least[missing] = least[usable[_RANK[np.ix_(usable, missing)].argmin(axis=0)]]
+    return least
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
