@@ -5,7 +5,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from viewyield.llm import near_duplicates
 from viewyield.llm.common import connected_components
 from viewyield.llm.near_duplicates import BANDS, ROWS, group_near_duplicates, signature
 from viewyield.llm.repeated_bytes import LENGTH, remove_repeated
@@ -76,6 +78,19 @@ def test_very_short_texts_share_a_band():
         assert (one == two).all(axis=1).any()
 
 
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    """Every member outside the largest group meets every member once, and no task holds the whole bucket."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    placed = spark.range(200).selectExpr("0 band", "7L bucket", "id doc_id", "if(id < 150, 0L, id) component_id")
+    sketches = spark.range(200).selectExpr("id doc_id", "cast('s' as binary) signature", "array(id) bands")
+    rows = near_duplicates._in_blocks(placed, sketches).groupBy("block", "outer_block").agg(
+        F.collect_list(F.when(F.col("outside"), F.col("doc_id"))).alias("outer"),
+        F.collect_list(F.when(~F.col("outside"), F.col("doc_id"))).alias("inner")).collect()
+    met = [(a, b) for r in rows for a in r.outer for b in r.inner]
+    assert sorted(met) == [(a, b) for a in range(150, 200) for b in range(200)]
+    assert max(len(r.outer) + len(r.inner) for r in rows) < 100
+
+
 def test_repeated_bytes_equal_brute_force(docs, texts):
     seen: dict[bytes, int] = {}
     for i, text in enumerate(texts):

@@ -9,7 +9,8 @@ the bucket and not with its square. Each candidate is confirmed on the full sets
 
 A star misses a link between two members that are both unlike its centre. Where
 a bucket's members are still in different groups after that, those of different
-groups are compared by signature, and the likely ones are confirmed as well.
+groups are compared by signature, and the likely ones are confirmed as well. A task gets
+one block of the members outside the largest group and one block of all members.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ PERCENT = 75
 # Signatures of a linked pair agree in fewer bins than this with probability below 0.001.
 LIKELY = 0.66
 
-# Members of a bucket compared at a time.
+# Members of a bucket in a block, on average; a task compares two blocks.
 BLOCK = 1024
 
 SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary"
@@ -100,28 +101,50 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .where(linked(F.col("a_text"), F.col("b_text"))).select("a", "b"))
 
 
-def _across_groups(bucket: pa.Table) -> pa.Table:
-    """Pairs of a bucket's members from different groups whose signatures agree in enough bins."""
-    ids, groups = bucket.column("doc_id").to_numpy(), bucket.column("component_id").to_numpy()
-    signs = np.frombuffer(b"".join(bucket.column("signature").to_pylist()), np.uint8).reshape(-1, BINS)
-    bands = np.stack(bucket.column("bands").to_numpy())
-    band = bucket.column("band")[0].as_py()
-    names, own, sizes = np.unique(groups, return_inverse=True, return_counts=True)
-    # Members of the largest group are compared with the others, not with each other.
-    outside = np.flatnonzero(own != sizes.argmax())
+def _across_groups(blocks: pa.Table) -> pa.Table:
+    """Pairs from different groups whose signatures agree in enough bins, between two blocks of a bucket.
+
+    Rows that are ``outside`` the largest group are compared with the others.
+    """
+    ids, groups = blocks.column("doc_id").to_numpy(), blocks.column("component_id").to_numpy()
+    signs = np.frombuffer(b"".join(blocks.column("signature").to_pylist()), np.uint8).reshape(-1, BINS)
+    bands = np.stack(blocks.column("bands").to_numpy())
+    band, largest = blocks.column("band")[0].as_py(), blocks.column("largest")[0].as_py()
+    outside = blocks.column("outside").to_numpy()
+    part = np.flatnonzero(~outside)
     found = []
-    for i in outside:
-        for at in range(0, len(ids), BLOCK):
-            part = slice(at, at + BLOCK)
-            near = (groups[part] != groups[i]) & ((own[part] == sizes.argmax()) | (ids[part] < ids[i]))
-            near[near] = (signs[part][near] == signs[i]).mean(axis=1) >= LIKELY
-            # A pair that shares several buckets is taken from the first.
-            near[near] = ~(bands[part][near][:, :band] == bands[i][:band]).any(axis=1)
-            found += [(min(ids[i], j), max(ids[i], j)) for j in ids[part][near]]
+    for i in np.flatnonzero(outside):
+        # Two members outside the largest group meet twice; the one with the larger id takes the pair.
+        near = part[(groups[part] != groups[i]) & ((groups[part] == largest) | (ids[part] < ids[i]))]
+        near = near[(signs[near] == signs[i]).mean(axis=1) >= LIKELY]
+        # A pair that shares several buckets is taken from the first.
+        near = near[~(bands[near][:, :band] == bands[i][:band]).any(axis=1)]
+        found += [(min(ids[i], j), max(ids[i], j)) for j in ids[near]]
     pairs = np.array(found, np.int64).reshape(-1, 2)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def _in_blocks(placed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups, once for each pair of blocks that they belong to."""
+    sizes = (placed.groupBy("band", "bucket", "component_id").count().groupBy("band", "bucket")
+             .agg(F.max(F.struct("count", "component_id")).alias("top"), F.sum("count").alias("n"))
+             .where("top.count < n")
+             .select("band", "bucket", F.col("top.component_id").alias("largest"),
+                     F.ceil(F.col("n") / BLOCK).alias("blocks"), F.ceil((F.col("n") - F.col("top.count")) / BLOCK).alias("outer_blocks")))
+    own = F.xxhash64("doc_id")
+
+    def places(outside: bool, count: str, others: str) -> F.Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(others) - 1), lambda other: F.struct(
+            F.lit(outside).alias("outside"), (other if outside else F.pmod(own, count)).alias("block"),
+            (F.pmod(own, count) if outside else other).alias("outer_block")))
+
+    inside, outside = places(False, "blocks", "outer_blocks"), places(True, "outer_blocks", "blocks")
+    return (placed.join(sizes, ["band", "bucket"]).join(sketches.select("doc_id", "signature", "bands"), "doc_id")
+            .withColumn("place", F.explode(F.when(F.col("component_id") == F.col("largest"), inside)
+                                           .otherwise(F.concat(inside, outside))))
+            .select("band", "bucket", "doc_id", "component_id", "largest", "signature", "bands", "place.*"))
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """Group the rows of ``docs`` (``doc_id``, ``text``) by chains of near-equal texts.
 
@@ -148,11 +171,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     # Buckets whose members are not yet all in one group.
     placed = (members.join(shared, ["band", "bucket"]).join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .select("band", "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")))
-    split = placed.groupBy("band", "bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")) \
-        .where("low < high").select("band", "bucket")
-    open_buckets = placed.join(split, ["band", "bucket"], "left_semi").join(
-        sketches.select("doc_id", "signature", "bands"), "doc_id")
-    more = open_buckets.groupBy("band", "bucket").applyInArrow(_across_groups, "a long, b long")
+    more = _in_blocks(placed, sketches).groupBy("band", "bucket", "block", "outer_block").applyInArrow(
+        _across_groups, "a long, b long")
     links = links.unionByName(_confirmed(more, docs))
     groups = connected_components(links)
     return (sketches.join(nodes.withColumnRenamed("doc_id", "node"), "set_key", "left")
