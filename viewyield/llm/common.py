@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,44 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sorted_by_key(df: DataFrame, key: str, *order: str) -> DataFrame:
+    """``df`` with all rows of a key in one partition, one after the other and in order.
+
+    A function that reads the rows as they come needs memory for one row only,
+    however many a key has.
+    """
+    return df.repartition(key).sortWithinPartitions(key, *order)
+
+
+def joined_sha256(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``key`` and the ``sha256`` of its values, as ascending text joined by commas."""
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def table(done: list[tuple[object, str]]) -> pa.RecordBatch:
+            keys, digests = zip(*done, strict=True)
+            return pa.RecordBatch.from_arrays([pa.array(keys, kind), pa.array(digests)], names=["key", "sha256"])
+
+        kind, last, total = None, None, None
+        for batch in batches:
+            kind = batch.column(0).type
+            done: list[tuple[object, str]] = []
+            for own, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                if total is None or own != last:
+                    if total is not None:
+                        done.append((last, total.hexdigest()))
+                    last, total = own, hashlib.sha256(text.encode())
+                else:
+                    total.update(b"," + text.encode())
+            if done:
+                yield table(done)
+        if total is not None:
+            yield table([(last, total.hexdigest())])
+
+    rows = sorted_by_key(df.select(F.col(key).alias("key"), F.col(value).alias("value")), "key", "value")
+    kind = rows.schema["key"].dataType.simpleString()
+    return (rows.select("key", F.col("value").cast("string").alias("value")).mapInArrow(digest, f"key {kind}, sha256 string")
+            .withColumnRenamed("key", key))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest reachable id of every node of an undirected edge table.
 
