@@ -23,14 +23,14 @@ def new_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "viewyield-llm", f"{name}-{uuid.uuid4().hex}")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to the shared folder and read back.
+def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+    """``df`` written as Parquet to the shared folder and read back, in a folder for each value of ``by`` if given.
 
     The written table cuts the lineage: a lost executor re-reads it instead of
     recomputing what came before.
     """
     path = new_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
