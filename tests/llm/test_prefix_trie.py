@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from viewyield.llm.prefix_trie import BAND, conversation_paths, trie_report
+from viewyield.llm.prefix_trie import conversation_paths, trie_report
 
 
 def expected(turns, ids=()):
@@ -35,7 +35,7 @@ def by_node(rows):
 
 @pytest.fixture(scope="module")
 def turns():
-    """Made-up conversations: shared starts, copies, nulls, and some that reach over several bands."""
+    """Made-up conversations: shared starts, copies, nulls, and some long ones."""
     rng = random.Random(2)
     out, known = [], []
     for conv_id in range(90):
@@ -43,7 +43,7 @@ def turns():
         more = [(rng.choice(["user", "assistant", None]), rng.choice(["a", "bé", "", None, "long text"])) for _ in range(rng.randint(0, 4))]
         messages = start + more
         if conv_id % 30 == 7:
-            messages = messages + [("user", str(i)) for i in range(2 * BAND + 3)]
+            messages = messages + [("user", str(i)) for i in range(40)]
         known.append(messages)
         out += [(conv_id * 7 % 1000, t if t or rng.random() < 0.5 else None, r, x) for t, (r, x) in enumerate(messages)]
     return out

@@ -1,78 +1,72 @@
 """The prefix trie of conversations, built by peeling turns off the ends.
 
-Every distinct sequence of first turns is a node. The work starts at the greatest
-depth. There, conversations that end are merged with the nodes that are left from
-below, one group for each node; then the last turn is stripped, and the nodes are
-grouped again by what remains. A group is a node of the trie, and its sums are
-complete when it is found, so one pass finds and aggregates all nodes. Equal
-conversations are one row from the first grouping on, which combines them before
-the shuffle.
-
-A node is known by a hash of its turns. The hashes of a conversation's prefixes
-are cut into bands of ``BAND`` depths, so that a row carries a few of them only,
-however long the conversation is. One job peels a band, and its nodes are stored.
+Every distinct sequence of first turns is a node. Equal conversations are merged
+first, and the rest are sorted by their turns, so that all conversations with a
+node follow each other. A task then reads its range in order and always works at
+the deepest place: as soon as a conversation no longer has the last turns of the
+one before, these are stripped, deepest first. A stripped node is complete; it is
+returned, and its sums are merged into those of its parent and of conversations
+that end there. So one pass finds and aggregates all nodes, and a task holds the
+nodes of one conversation only.
+
+A node may also have conversations in the range of another task, but only if the
+first or the last conversation of a range starts with it. These few are left open
+by the tasks. They are merged by node and peeled once more.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewyield.llm.common import joined_sha256, sorted_by_key, stored
 
-# Depths peeled in one job.
-BAND = 8
-
 # The node of no turns.
 ROOT = bytes(16)
 
-STEP = pa.struct([("node", pa.binary()), ("chars", pa.int64())])
-PATHS = pa.schema([("conv_id", pa.int64()), ("depth", pa.int64()), ("ended", pa.bool_()), ("steps", pa.list_(STEP))])
-PATHS_DDL = "conv_id long, depth long, ended boolean, steps array<struct<node: binary, chars: long>>"
-
+PATHS = pa.schema([("conv_id", pa.int64()), ("nodes", pa.list_(pa.binary())), ("chars", pa.list_(pa.int64()))])
 
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The prefixes of conversations whose turns come in order, a row for each band that one reaches.
+# ``open`` rows hold what one task knows of a node: its conversations, and of the nodes below it only the complete ones.
+NODES = pa.schema([("node", pa.binary()), ("parent", pa.binary()), ("depth", pa.int64()), ("chars", pa.int64()),
+                   ("conv_id", pa.int64()), ("n_convs", pa.int64()), ("n_children", pa.int64()), ("n_leaves", pa.int64()),
+                   ("saved_tokens", pa.int64()), ("open", pa.bool_())])
+NODES_DDL = ("node binary, parent binary, depth long, chars long, conv_id long, n_convs long, n_children long, n_leaves long, "
+             "saved_tokens long, open boolean")
 
-    ``steps`` starts with the node above the band and ends with the deepest one.
-    """
-    rows: list[dict[str, object]] = []
-    last, depth, steps = None, 0, []
+ROWS = 10_000
 
-    def row(ended: bool) -> dict[str, object]:
-        return {"conv_id": last, "depth": depth, "ended": ended, "steps": steps}
 
+def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes from the root to the end of each conversation, whose turns come in order."""
+    rows: list[dict[str, object]] = []
+    path = None
     for batch in batches:
         for conv_id, message, chars in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            if conv_id != last:
-                if last is not None:
-                    rows.append(row(True))
-                last, depth, steps = conv_id, 0, [{"node": ROOT, "chars": None}]
-            if message is None:
-                continue  # stands for a conversation that may have no turns
-            if len(steps) > BAND:
-                rows.append(row(False))
-                steps = [{"node": steps[-1]["node"], "chars": None}]
-            depth += 1
-            steps.append({"node": hashlib.blake2b(steps[-1]["node"] + message, digest_size=16).digest(), "chars": chars})
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, PATHS)
-            rows = []
-    if last is not None:
-        yield pa.RecordBatch.from_pylist([row(True)], PATHS)
+            if path is None or conv_id != path["conv_id"]:
+                path = {"conv_id": conv_id, "nodes": [ROOT], "chars": [0]}
+                rows.append(path)
+            if message is not None:  # else the row stands for a conversation that may have no turns
+                path["nodes"].append(hashlib.blake2b(path["nodes"][-1] + message, digest_size=16).digest())
+                path["chars"].append(chars)
+        if len(rows) > 1:  # the last one may go on
+            yield pa.RecordBatch.from_pylist(rows[:-1], PATHS)
+            del rows[:-1]
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, PATHS)
 
 
 def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
-    """Hashes of all prefixes of each conversation of ``turns`` (``conv_id, turn, role, text``).
+    """``conv_id`` and the ``nodes`` and last-text ``chars`` of all prefixes of each conversation.
 
-    Turns are taken by number, without one first; those of one number by their
-    hash. Null roles and texts are empty. ``conversations`` may name further
-    ``conv_id``, which have no turns. Rows without a ``conv_id`` take no part.
+    ``turns`` has ``conv_id, turn, role, text``. Turns are taken by number, without
+    one first; those of one number by their hash. Null roles and texts are empty.
+    ``conversations`` may name further ``conv_id``, which have no turns. Rows
+    without a ``conv_id`` take no part.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     # The role's length keeps its characters apart from those of the text.
@@ -82,29 +76,77 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None)
     if conversations is not None:
         rows = rows.unionByName(conversations.select(F.col("conv_id").cast("long").alias("conv_id")), allowMissingColumns=True)
     ordered = sorted_by_key(rows.where("conv_id is not null"), "conv_id", "turn", "message")
-    paths = ordered.select("conv_id", "message", "chars").mapInArrow(_paths, PATHS_DDL)
-    return stored(paths.withColumn("band", F.ceil(F.col("depth") / BAND)), "paths", by="band")
+    return stored(ordered.select("conv_id", "message", "chars")
+                  .mapInArrow(_paths, "conv_id long, nodes array<binary>, chars array<long>"), "paths")
+
+
+def _node(node: bytes, parent: bytes | None, depth: int, chars: int, open_: bool) -> dict[str, object]:
+    return {"node": node, "parent": parent, "depth": depth, "chars": chars, "conv_id": None, "n_convs": 0, "n_children": 0,
+            "n_leaves": 0, "saved_tokens": 0, "open": open_}
+
+
+def _add(node: dict, conv_id: int, n_convs: int) -> None:
+    node["conv_id"] = conv_id if node["conv_id"] is None else min(node["conv_id"], conv_id)
+    node["n_convs"] += n_convs
+
+
+def _complete(node: dict, parent: dict | None) -> None:
+    """Finish the sums of a node whose children are all merged into it, and merge it into its parent."""
+    node["n_leaves"] = node["n_leaves"] or 1
+    node["saved_tokens"] += (node["n_convs"] - 1) * node["chars"]
+    if parent is not None:
+        parent["n_children"] += 1
+        parent["n_leaves"] += node["n_leaves"]
+        parent["saved_tokens"] += node["saved_tokens"]
+
+
+def _peeled(rows: Iterator[tuple[list[bytes], list[int], int, int]]) -> Iterator[dict[str, object]]:
+    """The nodes of a range of distinct conversations (nodes, characters, smallest id, copies), each after those below it."""
+    held: list[dict] = []
+    first: set[bytes] | None = None
+
+    def strip() -> dict:
+        node = held.pop()
+        if held:
+            _add(held[-1], node["conv_id"], node["n_convs"])
+        if not node["open"]:
+            _complete(node, held[-1])
+        return node
+
+    for nodes, chars, conv_id, copies in rows:
+        first = set(nodes) if first is None else first
+        shared = 0
+        for one, two in zip(held, nodes, strict=False):
+            if one["node"] != two:
+                break
+            shared += 1
+        while len(held) > shared:
+            yield strip()
+        for depth in range(shared, len(nodes)):
+            held.append(_node(nodes[depth], nodes[depth - 1] if depth else None, depth, chars[depth], nodes[depth] in first))
+        _add(held[-1], conv_id, copies)
+    for node in held:  # the next range may go on with these
+        node["open"] = True
+    while held:
+        yield strip()
 
 
-def _merged(rows: DataFrame, depth: int) -> DataFrame:
-    """The nodes of a depth from the conversations and nodes that meet there."""
-    return (rows.groupBy("node")
-            .agg(F.max("above").alias("above"), F.max("chars").alias("chars"), F.min("conv_id").alias("conv_id"),
-                 *[F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")])
-            .withColumns({"depth": F.lit(depth).cast("long"),
-                          "n_leaves": F.when(F.col("n_children") == 0, 1).otherwise(F.col("n_leaves")),
-                          "saved_tokens": F.col("saved_tokens") + (F.col("n_convs") - 1) * F.coalesce("chars", F.lit(0))}))
+def _table(nodes: Iterator[dict[str, object]]) -> Iterator[pa.RecordBatch]:
+    while part := list(islice(nodes, ROWS)):
+        yield pa.RecordBatch.from_pylist(part, NODES)
 
 
-def _without_last(steps: str) -> Column:
-    return F.slice(steps, F.lit(1), F.greatest(F.size(steps) - 1, F.lit(0)))
+def _peel_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from _table(_peeled(row for batch in batches for part in range(0, batch.num_rows, 1000)
+                              for row in zip(*(c.to_pylist() for c in batch.slice(part, 1000).columns), strict=True)))
 
 
-def _stripped(nodes: DataFrame) -> DataFrame:
-    """What is left of nodes without their last turn: rows of their parents, to be grouped again."""
-    up = F.element_at("above", -1)
-    return nodes.select(up["node"].alias("node"), _without_last("above").alias("above"), up["chars"].alias("chars"), "conv_id",
-                        "n_convs", F.lit(1).cast("long").alias("n_children"), "n_leaves", "saved_tokens")
+def _peel_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Completes open nodes, deepest first."""
+    nodes = {row["node"]: row for batch in batches for row in batch.to_pylist()}
+    for node in sorted(nodes.values(), key=lambda n: -n["depth"]):
+        _complete(node, nodes.get(node["parent"]))
+    yield from _table(iter(nodes.values()))
 
 
 def peel(paths: DataFrame) -> DataFrame:
@@ -117,29 +159,20 @@ def peel(paths: DataFrame) -> DataFrame:
     conversations beyond the first that share them. Without conversations there
     is no node.
     """
-    last, zero = F.element_at("steps", -1), F.lit(0).cast("long")
-    # A conversation that goes on below the band only tells the way up from there.
-    ends = paths.select("band", "depth", last["node"].alias("node"), _without_last("steps").alias("above"), last["chars"].alias("chars"),
-                        F.when(F.col("ended"), F.col("conv_id")).alias("conv_id"), F.col("ended").cast("long").alias("n_convs"),
-                        zero.alias("n_children"), zero.alias("n_leaves"), zero.alias("saved_tokens"))
-    done: list[DataFrame] = []
-    left = None
-    for band in range(paths.agg(F.max("band")).first()[0] or 0, -1, -1):
-        levels = []
-        for depth in range(band * BAND, max((band - 1) * BAND, -1), -1):
-            rows = ends.where((F.col("band") == band) & (F.col("depth") == depth)).drop("band", "depth")
-            levels.append(_merged(rows if left is None else rows.unionByName(left), depth))
-            left = _stripped(levels[-1])
-        done.append(stored(reduce(DataFrame.unionByName, levels), "nodes"))
-        left = _stripped(done[-1].where(F.col("depth") == (band - 1) * BAND + 1))
-    return reduce(DataFrame.unionByName, done).withColumn("parent", F.try_element_at("above", F.lit(-1))["node"]).drop("above", "chars")
+    distinct = stored(paths.groupBy("nodes", "chars").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies")), "distinct")
+    found = stored(distinct.orderBy("nodes").mapInArrow(_peel_range, NODES_DDL), "nodes")
+    sums = [F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")]
+    # One task can take the open nodes: there are two conversations' worth of them for each range, however many rows it has.
+    left = (found.where("open").groupBy("node", "parent", "depth", "chars").agg(F.min("conv_id").alias("conv_id"), *sums)
+            .withColumn("open", F.lit(False)).select(found.columns).repartition(1).mapInArrow(_peel_open, NODES_DDL))
+    return found.where("not open").unionByName(left).drop("chars", "open")
 
 
 def trie_report(paths: DataFrame) -> DataFrame:
     """The nodes by their smallest conversations, each with that of its parent and a digest of the conversations ending there."""
     nodes = peel(paths)
-    parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    ends = joined_sha256(paths.where("ended").select(F.element_at("steps", -1)["node"].alias("node"), "conv_id"), "node", "conv_id")
+    parents = nodes.where("n_children > 0").select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    ends = joined_sha256(paths.select(F.element_at("nodes", -1).alias("node"), "conv_id"), "node", "conv_id")
     return (nodes.join(parents, "parent", "left").join(ends, "node", "left")
             .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
                     F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
