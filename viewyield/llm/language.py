@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewyield.llm.common import read_table
+from viewyield.llm.shingling import letters
 
 DIM = 4096
 
@@ -31,16 +31,10 @@ MAX_DISTANCE = 0.92
 CHUNK, ROWS = 1 << 20, 128
 
 
-@lru_cache(maxsize=1)
-def _letters() -> np.ndarray:
-    """True for each code point that is a letter."""
-    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
-
-
 def _codes(text: str) -> np.ndarray:
     """Lower-case letters of a text as code points, everything else as a space; one space at each end."""
     raw = np.frombuffer(f" {text} ".lower().encode("utf-32-le", "replace"), np.uint32)
-    return np.where(_letters()[raw], raw, 32)
+    return np.where(letters()[raw], raw, 32)
 
 
 def ngram_counts(texts: list[str]) -> np.ndarray:

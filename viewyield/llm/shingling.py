@@ -66,6 +66,19 @@ def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:count]) * inverse[:count])
 
 
+def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the values from each start to its end, in their order."""
+    powers, inverse = _powers(1 << max(16, (len(values) + 1).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values) * powers[:len(values)], dtype=np.uint64)])
+    return mix((sums[end] - sums[start]) * inverse[start])
+
+
+@lru_cache(maxsize=1)
+def letters() -> np.ndarray:
+    """True for each code point that is a letter."""
+    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
+
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
