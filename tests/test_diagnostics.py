@@ -88,3 +88,13 @@ def test_prediction_without_a_saved_fit_calibrates_first(spark, dataset):
     assert predicted.count() == load_table(spark, path, "offer_features").where(
         "bid_se is not null and fee_fe is not null").count()
     assert prediction.flagship_offer_calibration(spark, path).count() == 5
+
+
+def test_changed_tables_are_calibrated_anew(spark, tmp_path):
+    for name in ("page_views", "cpc_clicks", "cpa_clicks", "offer_features"):
+        load_table(spark, data_dir("sf0.01"), name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = {r.item_id: r.cpm_predicted for r in prediction.predict_revenue_per_view(spark, str(tmp_path)).collect()}
+    clicks = load_table(spark, data_dir("sf0.01"), "cpc_clicks").withColumn("price", F.col("price") * 3)
+    clicks.write.mode("overwrite").parquet(str(tmp_path / "cpc_clicks.parquet"))
+    after = {r.item_id: r.cpm_predicted for r in prediction.predict_revenue_per_view(spark, str(tmp_path)).collect()}
+    assert after.keys() == before.keys() and after != before

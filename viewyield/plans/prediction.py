@@ -19,7 +19,7 @@ from viewyield.plans.revenue import flagship_stats
 from viewyield.session import job_dir, materialize, source_tag
 from viewyield.sources.csv_io import read_offers_csv
 from viewyield.sources.schemas import SCHEMAS
-from viewyield.sources.tables import load_table
+from viewyield.sources.tables import load_table, table_version
 
 # The variant that prediction uses: the columns bid_se and fee_fe.
 PREDICTOR = "se_fe"
@@ -29,7 +29,8 @@ FIT_SCHEMA = ("variant string, n_rows long, best_coef double, best_corr double,
 
 
 def _calibration_dir(spark: SparkSession, data_dir: str, config: RunConfig) -> str:
-    return job_dir(spark, "offer_calibration", source_tag(data_dir, config))
+    version = table_version(spark, data_dir, "page_views", "cpc_clicks", "cpa_clicks", "offer_features")
+    return job_dir(spark, "offer_calibration", source_tag(data_dir, config, version))
 
 
 def flagship_offer_calibration(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN,
@@ -71,8 +72,8 @@ def predict_revenue_per_view(spark: SparkSession, data_dir: str, config: RunConf
     """Predicted revenue per view of every product with a bid and a fee, beside the measured value if any.
 
     Uses the fit saved by ``flagship_offer_calibration`` in ``fits_dir``. Without
-    that argument it takes the one saved for these tables, and calibrates
-    first if there is none; calibrate again after the tables change.
+    that argument it takes the one saved for these tables as they are now, and
+    calibrates first if there is none.
     """
     try:
         fits = load_fits(spark, fits_dir or _calibration_dir(spark, data_dir, config))

@@ -576,3 +576,44 @@ ATTRIBUTION_LAG_PROFILE_SQL = f"""WITH views AS ({VIEW_LOG_INGEST_SQL}), clicks
   FROM clicks c JOIN seen USING (id)
 )
 SELECT match, lag_days, COUNT(*) AS clicks, SUM(revenue) AS revenue FROM lags GROUP BY ALL"""
+
+
+FALSE_DISCOVERY_RELIABLE_ITEMS_SQL = f"""WITH {attribution_ctes()}, scored AS (
+  SELECT item_id, cpm_avg, {pvalue_sql('cpm_avg', 'sd', 'n')} AS pvalue FROM item_stats WHERE cpm_avg > 0 AND n > 30),
+ranked AS (SELECT *, AVG(pvalue) OVER (ORDER BY pvalue) AS expected_off FROM scored)
+SELECT item_id, cpm_avg, pvalue, expected_off, expected_off < 0.10 AS selected FROM ranked"""
+
+SHRUNKEN_REVENUE_PER_VIEW_SQL = """WITH r AS (
+  SELECT run_id, SUM(n) AS t, COUNT(*) AS k, SUM(n * cpm_avg) / SUM(n) AS m,
+         SUM((n - 1) * sd * sd) FILTER (WHERE n >= 2 AND sd IS NOT NULL) / SUM(n - 1) FILTER (WHERE n >= 2 AND sd IS NOT NULL) AS w
+  FROM run_exports GROUP BY run_id),
+b AS (SELECT run_id, CASE WHEN any_value(k) = 1 THEN 0 ELSE greatest(0,
+         (SUM(n * (cpm_avg - m) ^ 2) - (any_value(k) - 1) * any_value(w)) / (any_value(t) - SUM(n * n) / any_value(t))) END AS b
+  FROM run_exports JOIN r USING (run_id) GROUP BY run_id),
+x AS (SELECT e.*, m, CASE WHEN w IS NULL THEN NULL WHEN b = 0 THEN 0 ELSE n * b / (n * b + w) END AS weight
+  FROM run_exports e JOIN r USING (run_id) JOIN b USING (run_id)),
+c AS (SELECT run_id, CASE WHEN SUM(weight) > 0 THEN SUM(weight * cpm_avg) / SUM(weight) ELSE any_value(m) END AS c FROM x GROUP BY run_id)
+SELECT run_id, item_id, n, cpm_avg, CAST(weight AS DOUBLE) AS weight, weight * cpm_avg + (1 - weight) * c AS cpm_shrunk
+FROM x JOIN c USING (run_id)"""
+
+VIEW_SESSIONS_SQL = f"""WITH e AS (
+  SELECT user_key, ts, item_id, NULL AS revenue FROM ({VIEW_LOG_INGEST_SQL})
+  UNION ALL SELECT user_key, ts, NULL, coalesce(revenue, 0) FROM ({CLICK_LOG_INGEST_SQL})),
+g AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_key ORDER BY ts) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS first FROM e),
+v AS (SELECT *, SUM(first) OVER (PARTITION BY user_key ORDER BY ts) AS visit FROM g)
+SELECT user_key, MIN(ts) AS visit_start, MAX(ts) AS visit_end, COUNT(item_id) AS views, COUNT(DISTINCT item_id) AS items,
+       COUNT(revenue) AS clicks, coalesce(SUM(revenue), 0) AS revenue
+FROM v GROUP BY user_key, visit"""
+
+SPLIT_HALF_FALSE_ALARMS_SQL = f"""WITH {attribution_ctes()},
+h AS (SELECT item_id, COUNT(*) FILTER (WHERE bucket % 2 = 0) AS a, COUNT(*) FILTER (WHERE bucket % 2 <> 0) AS b,
+         AVG(cpm) FILTER (WHERE bucket % 2 = 0) - AVG(cpm) FILTER (WHERE bucket % 2 <> 0) AS d,
+         var_samp(cpm) FILTER (WHERE bucket % 2 = 0) AS va, var_samp(cpm) FILTER (WHERE bucket % 2 <> 0) AS vb
+  FROM buckets WHERE bucket IS NOT NULL AND item_id IN (SELECT item_id FROM item_stats WHERE cpm_avg > 0 AND n > 30)
+  GROUP BY item_id),
+s AS (SELECT d, a + b - 1 AS n, sqrt(((a - 1) * va + (b - 1) * vb) / (a + b - 2) * (1.0 / a + 1.0 / b) * (a + b - 1)) AS sd
+  FROM h WHERE a >= 2 AND b >= 2),
+p AS (SELECT CASE WHEN sd = 0 AND d = 0 THEN 1.0 ELSE {pvalue_sql('d', 'sd', 'n', 100)} END AS p FROM s)
+SELECT CAST(alpha AS INTEGER) AS alpha_pct, COUNT(p) AS products, COUNT(*) FILTER (WHERE p < alpha / 100.0) AS alarms,
+       COUNT(*) FILTER (WHERE p < alpha / 100.0) / nullif(COUNT(p), 0) AS share
+FROM (VALUES (1), (5), (10)) AS levels(alpha) LEFT JOIN p ON true GROUP BY alpha"""

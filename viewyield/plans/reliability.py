@@ -74,18 +74,19 @@ def daily_reliable_items(spark: SparkSession, data_dir: str, threshold_pct: floa
     return daily_reliable(spark, data_dir, threshold_pct)
 
 
-def revenue_per_view_by_days(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN,
+def revenue_per_view_by_days(spark: SparkSession, data_dir: str, config: RunConfig | None = None,
                              threshold_pct: float = 10) -> DataFrame:
     """Per product: revenue per view with days, not buckets, as replicates, from the raw logs.
 
     Daily revenue per view comes from ``daily_cpm_from_logs`` (same-day
     attribution); a product's mean, deviation and day count run over the days
     on which it had a clean view. Products with more than ``min_n`` such days
-    and a positive mean are kept and scored at ``threshold_pct``.
+    and a positive mean are kept and scored at ``threshold_pct``. Without a
+    ``config``, all days of the logs count.
     """
     from viewyield.operators.attribution import filter_min_sample, item_stats
     from viewyield.plans.ingest import daily_cpm_from_logs
 
     days = daily_cpm_from_logs(spark, data_dir, config)
-    stats = filter_min_sample(item_stats(days, with_array=False), config.min_n)
+    stats = filter_min_sample(item_stats(days, with_array=False), (config or DEFAULT_RUN).min_n)
     return score_precision(stats, threshold_pct).select("item_id", "cpm_avg", "n", "sd", "pvalue")

@@ -49,6 +49,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str, check: bool = Fals
     return spark.read.schema(schema).parquet(path)
 
 
+def table_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Changes when a file of these tables is added, removed or replaced; reads the file listing only."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(data_dir, n) for n in names])
+    listed = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(files.select(listed.alias("file")).agg(F.sum("file"), F.count("file")).first())
+
+
 def _as_date(value) -> Column:
     if isinstance(value, Column):
         return value
