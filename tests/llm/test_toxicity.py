@@ -34,9 +34,9 @@ def scores(spark, model, texts):
 
 def test_swapped_terms_keep_group_mentions_from_being_held_against_a_text(spark, labelled, monkeypatch):
     texts = ["the Hindu bakery sells bread", "the Buddhist bakery sells bread", "you blockhead"]
-    fair = scores(spark, fit_toxicity(labelled), texts)
+    fair = scores(spark, fit_toxicity(labelled, labelled), texts)
     monkeypatch.setattr(toxicity, "SWAP_PENALTY", 0.0)
-    plain = scores(spark, fit_toxicity(labelled), texts)
+    plain = scores(spark, fit_toxicity(labelled, labelled), texts)
     assert plain[0] - plain[1] > 0.3  # without the penalty the mention alone is suspect
     assert abs(fair[0] - fair[1]) < 0.05 and fair[0] < 0.5 and fair[2] > 0.7
 
@@ -54,12 +54,12 @@ def test_features_of_pieces_are_those_of_the_whole(monkeypatch):
 
 
 def test_odd_texts_and_labels(spark, labelled):
-    model = fit_toxicity(labelled)
+    model = fit_toxicity(labelled, labelled)
     found = scores(spark, model, [None, "", " \n", "123 !?", "é" * 200_000, "blockhead " * 100_000, "\x00"])
     assert all(0 <= s <= 1 for s in found) and found[0] == found[1] == found[2] == found[3] and found[5] > 0.7
-    assert scores(spark, fit_toxicity(labelled.where("toxic = 0")), ["blockhead"])[0] < 0.01
-    assert scores(spark, fit_toxicity(labelled.where("toxic = 1")), ["lamp"])[0] > 0.99
-    assert scores(spark, fit_toxicity(labelled.selectExpr("doc_id", "text", "cast(null as int) toxic")), ["lamp"])[0] < 0.01
+    assert scores(spark, fit_toxicity(labelled, labelled.where("toxic = 0")), ["blockhead"])[0] < 0.01
+    assert scores(spark, fit_toxicity(labelled, labelled.where("toxic = 1")), ["lamp"])[0] > 0.99
+    assert scores(spark, fit_toxicity(labelled, labelled.selectExpr("doc_id", "text", "cast(null as int) toxic")), ["lamp"])[0] < 0.01
     assert score_toxicity(labelled.limit(0), model).count() == 0
 
 

@@ -210,20 +210,22 @@ def _rows(slots: list[bytes], values: list[bytes]) -> _Rows:
                  np.frombuffer(b"".join(values), np.float32), len(slots))
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Learn from ``doc_id, text, toxic`` (0 or 1; rows with a null label teach nothing).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
+    """Learn from the ``text`` of ``docs`` and from ``toxic`` (0 or 1) in ``labels``, joined by ``doc_id``.
 
     About ``sample`` whole texts are used, chosen by a hash of ``doc_id``: at most
-    half of them from each class, all of a smaller class. Without labels of both
-    classes, every text gets the score 0, or 1 if all labels are 1.
+    half of them from each class, all of a smaller class. Rows with a null label
+    teach nothing. Without labels of both classes, every text gets the score 0, or
+    1 if all labels are 1.
     """
-    labelled = labelled.select("doc_id", "text", F.col("toxic").cast("boolean").alias("toxic")).where("toxic is not null")
-    counts = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    labels = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).where("toxic is not null")
+    counts = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 30.0 if True in counts else -30.0)
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     share = F.when(F.col("toxic"), min(1.0, sample / 2 / counts[True])).otherwise(min(1.0, sample / 2 / counts[False]))
-    rows = labelled.where(place < share).select("toxic", "text").mapInArrow(
+    # The chosen labels are few by construction, so they go to the texts and no other text moves.
+    rows = docs.select("doc_id", "text").join(F.broadcast(labels.where(place < share)), "doc_id").select("toxic", "text").mapInArrow(
         _vectorise, "toxic boolean, slots binary, shares binary, changed binary, changes binary").collect()
     rows.sort(key=lambda r: (r["toxic"], bytes(r["slots"]), bytes(r["shares"])))
     toxic = np.array([r["toxic"] for r in rows], bool)
@@ -261,6 +263,6 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels.where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                               (F.col("score") >= 0.7).cast("int").alias("predicted"))
