@@ -183,3 +183,11 @@ def test_neighbours_and_recall(spark):
     assert hits >= 0.9 * 150 and set(found) == set(range(0, 1500, 50))
     few = neighbours.nearest_neighbours(vectors.where("id < 4"), vectors.where("id < 4"))
     assert few.count() == 12
+
+
+def test_languages_without_anything_to_learn(spark):
+    docs = spark.createDataFrame([(1, "Some words.", None), (2, "123", "en"), (3, None, None)], "doc_id int, text string, lang string")
+    for table in (docs, docs.limit(0)):
+        found = language.identify(docs, language.fit_languages(table)).collect()
+        assert [(r["lang_pred"], r["score"], r["rejected"]) for r in found] == [("und", 0.0, True)] * 3
+    assert language.identify(docs.limit(0), language.fit_languages(docs)).count() == 0

@@ -114,7 +114,8 @@ def fit_languages(docs: DataFrame, centroids: int = 3, per_language: int = TRAIN
 
     Takes up to ``per_language`` whole texts of each language, chosen by a hash
     of the text; rows with a null text or language, or without letters, teach
-    nothing. Raises ``ValueError`` when nothing is left to learn from.
+    nothing. When nothing is left to learn from, the model gives every text
+    ``und`` with score 0 and rejects it.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     sample = (docs.select("text", F.col("lang").cast("string").alias("lang")).where("lang is not null")
@@ -122,7 +123,7 @@ def fit_languages(docs: DataFrame, centroids: int = 3, per_language: int = TRAIN
               .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language))
     rows = sample.select("text", "lang").mapInArrow(_vectorise, "lang string, counts binary").collect()
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(np.ones(DIM, np.float32), np.zeros((1, DIM), np.float32), ("und",))
     rows.sort(key=lambda r: (r["lang"], bytes(r["counts"])))
     counts = np.stack([np.frombuffer(r["counts"], np.float32) for r in rows])
     labels = np.array([r["lang"] for r in rows])
