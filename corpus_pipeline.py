@@ -19,10 +19,11 @@ from viewyield.llm.repeated_passages import find_repeated, remove_passages
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are like no language of the corpus: texts without letters, or of an unknown script."""
-    if docs.where("lang is not null").isEmpty():
+    model = fit_languages(docs)
+    if model.languages == ("und",):  # no language to learn, so none is unknown
         return docs
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return identify(rows, fit_languages(docs)).where("not rejected").select("row.*")
+    return identify(rows, model).where("not rejected").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
