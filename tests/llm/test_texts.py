@@ -191,3 +191,15 @@ def test_languages_without_anything_to_learn(spark):
         found = language.identify(docs, language.fit_languages(table)).collect()
         assert [(r["lang_pred"], r["score"], r["rejected"]) for r in found] == [("und", 0.0, True)] * 3
     assert language.identify(docs.limit(0), language.fit_languages(docs)).count() == 0
+
+
+def test_article_parts_with_telling_names_stay():
+    """Made-up page: ids and classes of the article begin like those of menus, adverts and comments."""
+    line = "Words of the article follow here, and there are many of them in this line. " * 4
+    page = (f"<html><body><nav><a href='/'>Home</a></nav><div class='post'><header><h1>The title</h1></header><p>{line}</p>"
+            f"<h2 id='social-structure'>Social</h2><section id='related-work'><p>Work {line}</p></section><p class='share-price'>Price</p>"
+            "<p><a href='1'>Book One</a>, <a href='2'>Book Two</a>, <a href='3'>Book Three</a></p></div>"
+            f"<div class='comments-area'><p>{line} says a reader</p></div><div class='ad-slot'>Buy</div></body></html>")
+    text = html_text.main_text(page)
+    assert all(part in text for part in ("The title", "Social", "Work", "Price", "Book One, Book Two, Book Three"))
+    assert not any(part in text for part in ("Home", "reader", "Buy"))

@@ -32,11 +32,16 @@ NEVER_TEXT = frozenset("head title script style noscript template nav footer asi
 SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
             "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
             "th": ({"td", "th"}, {"tr", "table"}), "body": ({"head"}, {"html"})}
-# Class names, ids and roles of parts that aren't the article, alone or before a hyphen or underscore.
+# Class names, ids and roles of parts that aren't the article, alone or with the name of a kind of box after them.
 OTHER_PART = re.compile(
     r"(?:^|\s)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|footer|"
     r"cookies?|consent|gdpr|notice|pop-?up|modal|newsletter|subscribe|share|sharing|social|related|recommended|"
-    r"comments?|disqus|respond|reply|replies|search|login|complementary|contentinfo)(?:[-_]\S*)?(?=\s|$)", re.I)
+    r"comments?|disqus|respond|reply|replies|search|login|complementary|contentinfo)"
+    r"(?:[-_](?:areas?|articles?|banner|bars?|blocks?|bottom|box|buttons?|container|content|count|footer|form|header|icons?|inner|"
+    r"items?|left|links?|lists?|main|menu|message|modal|nav|notice|outer|overlay|panel|popup|posts?|right|section|slot|stories|text|"
+    r"title|top|unit|widget|wrap|wrapper|\d+))*(?=\s|$)", re.I)
+# Class names of elements that hold an article with its header.
+POST = re.compile(r"(?:^|\s)(?:h?entry|post|story|article)(?:[-_](?:body|container|content|full|text|wrapper|\d+))?(?=\s|$)", re.I)
 PAGE_HEADER = re.compile(r"(?:^|\s)(?:header|masthead|site-header|page-header|banner)(?=\s|$)", re.I)
 
 
@@ -49,10 +54,11 @@ COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.S)
 
 
 class Node:
-    __slots__ = ("chars", "children", "density", "dropped", "link_chars", "link_tags", "parent", "tag", "tags", "total")
+    __slots__ = ("chars", "children", "density", "dropped", "link_chars", "link_tags", "parent", "post", "tag", "tags", "total")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.post = parent is not None and parent.post  # within an article
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -84,21 +90,17 @@ class Tree(HTMLParser):
         names = " ".join(marks.get(k, "") for k in ("class", "id", "role"))
         dropped = tag in NEVER_TEXT or "hidden" in marks
         if tag not in ("html", "body", "main", "article"):
-            dropped |= bool(OTHER_PART.search(names))
-            if (tag == "header" or PAGE_HEADER.search(names)) and not self._within({"article", "main"}):
+            # The id of a heading is a link target made of its words.
+            dropped |= tag not in TEXT and bool(OTHER_PART.search(names))
+            if (tag == "header" or PAGE_HEADER.search(names)) and not self.open.post:
                 dropped = True
         node = Node(tag, self.open, dropped)
+        node.post |= tag in ("article", "main") or bool(POST.search(marks.get("class", "")))
         self.open.children.append(node)
         self.nodes.append(node)
         if tag not in VOID:
             self.open = node
 
-    def _within(self, names: set[str]) -> bool:
-        at = self.open
-        while at is not None and at.tag not in names:
-            at = at.parent
-        return at is not None
-
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID and tag in ("svg", "path"):
@@ -141,7 +143,7 @@ def _measure(nodes: list[Node], root: Node) -> None:
                 node.link_tags += child.link_tags + (child.tag == "a")
         if node.tag == "a":
             node.link_chars = node.chars
-        if node.tag in ("ul", "ol", "div", "table", "p", "section") and node.link_tags >= 3 \
+        if node.tag in ("ul", "ol", "div", "table", "section") and node.link_tags >= 3 \
                 and node.link_chars > 0.8 * node.chars:
             node.dropped = True  # a menu
     share = root.link_chars / max(root.chars, 1)
