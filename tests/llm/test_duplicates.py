@@ -162,6 +162,26 @@ def test_exact_repeats_of_common_lines(spark):
     assert found == expected
 
 
+def test_edited_passages_of_common_lines(spark):
+    """With a word changed, such a passage is still traced to the third document, the only one that has all of it."""
+    rng = random.Random(9)
+
+    def line(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    rows, expected = [], set()
+    for _ in range(200):
+        one, two = line(30), line(30)
+        edited = one + two
+        edited[rng.randrange(12, 48)] = "changed"
+        at = len(rows)
+        for words in (one, two, one + two, one, two, edited):
+            rows.append((len(rows), " ".join(line(30) + words + line(30))))
+        expected.add((at + 5, at + 2))
+    found = {(r.doc_id, r.source_id) for r in find_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found <= expected and len(found) >= 0.97 * len(expected), len(found)
+
+
 def test_a_passage_goes_on_after_an_added_word():
     one = np.arange(1, 57, dtype=np.uint64)
     # A word added after the twelfth changes four shingles into five and moves the rest.
