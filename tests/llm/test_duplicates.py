@@ -4,13 +4,14 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from viewyield.llm import near_duplicates
 from viewyield.llm.common import connected_components
 from viewyield.llm.near_duplicates import BANDS, ROWS, group_near_duplicates, signature
-from viewyield.llm.repeated_bytes import LENGTH, remove_repeated
+from viewyield.llm.repeated_bytes import LENGTH, _runs, _settle, remove_repeated
 from viewyield.llm.repeated_passages import compact_windows, find_repeated, matching_stretches, remove_passages
 
 SCHEMA = "doc_id long, text string, source string, component_id string"
@@ -110,6 +111,32 @@ def test_repeated_bytes_equal_brute_force(docs, texts):
         assert found[i].component_id == "taken"
 
 
+def test_positions_take_little_space(spark):
+    """What is shuffled for the positions of texts stays near the size of the texts."""
+    rng = random.Random(4)
+    texts = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(400))) for i in range(1500)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    moved = docs.mapInArrow(_runs, "block int, packed binary").agg(F.sum(F.length("packed") + 24)).first()[0]
+    assert moved < 1.5 * sum(len(text) for _, text in texts)
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 1000])
+def test_sorted_rows_are_settled_across_batches(size):
+    rng = random.Random(size)
+    rows = sorted((rng.randrange(40), rng.randrange(3) if rng.random() < 0.4 else 0, rng.randrange(6)) for _ in range(300))
+    rows = [(*row, i) for i, row in enumerate(rows)]
+    expected = set()
+    for rank, around, doc_id, i in rows:
+        repeated = any(r[:2] == (rank, around) and r[2] < doc_id for r in rows)
+        if repeated or any(r[0] == rank and r[1] != around for r in rows):
+            expected.add((doc_id, i, repeated))
+    names = ["rank", "around", "doc_id", "span"]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows[a:a + size]])
+               for a in range(0, len(rows), size)]
+    found = [tuple(r.values()) for batch in _settle(iter(batches)) for r in batch.to_pylist()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
 def test_compact_windows_are_the_wide_nodes_of_the_tree():
     values = np.random.default_rng(3).permutation(400).astype(np.uint64) + np.uint64(1)
     expected = set()
