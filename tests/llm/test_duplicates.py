@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewyield.llm import near_duplicates
-from viewyield.llm.common import connected_components
+from viewyield.llm.common import connected_components, pack_text, unpack_text
 from viewyield.llm.near_duplicates import BANDS, ROWS, group_near_duplicates, signature
 from viewyield.llm.repeated_bytes import LENGTH, _runs, _settle, remove_repeated
 from viewyield.llm.repeated_passages import compact_windows, find_repeated, matching_stretches, remove_passages
@@ -111,6 +111,18 @@ def test_repeated_bytes_equal_brute_force(docs, texts):
         assert found[i].component_id == "taken"
 
 
+def test_pairs_of_texts_move_compressed(spark):
+    texts = [(1, "many equal words " * 500), (2, "many equal words " * 500), (3, ""), (4, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    packed = docs.select("doc_id", pack_text("text").alias("text"))
+    assert packed.agg(F.sum(F.length("text"))).first()[0] < 500
+    assert sorted(packed.select("doc_id", unpack_text("text")).collect()) == texts
+    confirmed = near_duplicates._confirmed(spark.createDataFrame([(1, 2)], "a long, b long"), docs)
+    assert confirmed.collect() == [(1, 2)]
+    plan = confirmed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("pack(text") == 2
+
+
 def test_positions_take_little_space(spark):
     """What is shuffled for the positions of texts stays near the size of the texts."""
     rng = random.Random(4)

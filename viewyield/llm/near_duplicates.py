@@ -19,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewyield.llm.common import connected_components, read_table, stored
+from viewyield.llm.common import connected_components, pack_text, read_table, stored
 from viewyield.llm.shingling import mix, shingle_hashes
 
 # 32 bands of four bins: a pair at similarity 0.75 shares a bucket with probability 0.999995.
@@ -82,12 +83,15 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
+        def shingles(packed: bytes) -> np.ndarray:
+            return np.unique(shingle_hashes(zstandard.decompress(packed).decode("utf-8")))
+
         out, text, one = [], None, None
         for a, b in zip(left, right, strict=True):
             a = a.as_py()
             if a != text:
-                text, one = a, np.unique(shingle_hashes(a))
-            two = np.unique(shingle_hashes(b.as_py()))
+                text, one = a, shingles(a)
+            two = shingles(b.as_py())
             if min(len(one), len(two)) * 100 < PERCENT * max(len(one), len(two)):
                 out.append(False)
                 continue
@@ -95,7 +99,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             out.append(100 * shared >= PERCENT * (len(one) + len(two) - shared))
         return pa.array(out, pa.bool_())
 
-    texts = docs.select("doc_id", "text")
+    # Texts move compressed: a task holds many pairs of them at a time.
+    texts = docs.select("doc_id", pack_text("text").alias("text"))
     return (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
             .where(linked(F.col("a_text"), F.col("b_text"))).select("a", "b"))
