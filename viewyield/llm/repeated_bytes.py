@@ -27,10 +27,10 @@ LENGTH = 50
 PART = 25
 
 # Rows with equal low bits of their hash move in one block.
-BLOCK_BITS = 12
+BLOCK_BITS = 11
 
 # Rows that are put into blocks at a time.
-HELD_ROWS = 500_000
+HELD_ROWS = 100_000
 
 RUN = np.dtype([("rank", "<i8"), ("around", "<i8"), ("doc_id", "<i8"), ("first", "<i4"), ("last", "<i4")])
 
