@@ -8,11 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from viewyield.llm import near_duplicates
+from viewyield.llm import near_duplicates, repeated_passages
 from viewyield.llm.common import connected_components, pack_text, unpack_text
 from viewyield.llm.near_duplicates import BANDS, ROWS, group_near_duplicates, signature
 from viewyield.llm.repeated_bytes import LENGTH, _runs, _settle, remove_repeated
-from viewyield.llm.repeated_passages import compact_windows, find_repeated, matching_stretches, remove_passages
+from viewyield.llm.repeated_passages import compact_windows, find_repeated, matching_stretches, most_alike, remove_passages
 
 SCHEMA = "doc_id long, text string, source string, component_id string"
 
@@ -221,6 +221,52 @@ def test_edited_passages_of_common_lines(spark):
     assert found <= expected and len(found) >= 0.97 * len(expected), len(found)
 
 
+def lines_in_threes(count):
+    """Made-up documents: an edited passage of three lines, its only source, and others with two of the lines in a row."""
+    rng = random.Random(10)
+
+    def line(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    rows, expected = [], set()
+    for _ in range(count):
+        one, two, three = line(20), line(20), line(20)
+        edited = one + two + three
+        edited[rng.randrange(12, 48)] = "changed"
+        at = len(rows)
+        for words in (one + two, two + three, one + two + three, one + two, two + three, edited):
+            rows.append((len(rows), " ".join(line(30) + words + line(30))))
+        expected.add((at + 5, at + 2))
+    return rows, expected
+
+
+@pytest.mark.parametrize("block", [20_000, 2])
+def test_every_document_of_a_common_line_is_compared(spark, monkeypatch, block):
+    """The source is neither the first nor the last to have a line, nor the first to have what stands beside it."""
+    monkeypatch.setattr(repeated_passages, "BLOCK", block)
+    rows, expected = lines_in_threes(200)
+    found = {(r.doc_id, r.source_id) for r in find_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found <= expected and len(found) >= 0.98 * len(expected), len(found)
+
+
+def test_most_alike_windows_equal_brute_force():
+    rng = np.random.default_rng(11)
+    group, doc_id = np.sort(rng.integers(0, 9, 300)), rng.integers(0, 40, 300)
+    order = np.lexsort((doc_id, group))
+    group, doc_id = group[order], doc_id[order]
+    place = rng.integers(15, 46, 300) << 6 | rng.integers(15, 46, 300)
+    sketch = rng.integers(0, 3, (300, 16)).astype(np.uint8)
+    source, equal = most_alike(group, doc_id, place, *(np.ascontiguousarray(sketch[:, a:a + 8]).view(np.uint64)[:, 0] for a in (0, 8)))
+    for i in range(300):
+        best = (0, i)
+        for j in range(i):
+            common = min(place[i] >> 6, place[j] >> 6) + min(place[i] & 63, place[j] & 63) + 1
+            same = int(((sketch[i] == sketch[j]) & (sketch[i] > 0)).sum())
+            if group[i] == group[j] and doc_id[j] < doc_id[i] and common >= 46 and same >= 3 and same > best[0]:
+                best = (same, j)
+        assert (equal[i], source[i]) == best, i
+
+
 def test_a_passage_goes_on_after_an_added_word():
     one = np.arange(1, 57, dtype=np.uint64)
     # A word added after the twelfth changes four shingles into five and moves the rest.
