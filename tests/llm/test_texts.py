@@ -1,6 +1,7 @@
 """Tokens, languages, chat formatting, page texts, archives, benchmark leaks and neighbours on small made-up rows."""
 
 import hashlib
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -160,6 +161,23 @@ def test_leaks_equal_brute_force(spark):
     assert {(r.doc_id, r.item_id): r.containment for r in found} == {k: v for k, v in expected.items() if v >= 0.75}
 
 
+def test_leaks_with_null_and_repeated_ids(spark):
+    """Made-up rows: ids that come twice with equal or other texts, and rows without an id."""
+    item, other = "a b c d e f g h", "k l m n o p q r"
+    docs = [(1, f"x {item} y"), (1, f"x {item} y"), (2, "a b c d e f g"), (2, f"{item} {item}"), (3, f"{other} {item}"), (None, item), (4, None)]
+    items = [(1, item), (1, item), (2, item), (2, other), (None, item), (3, None)]
+    found = decontaminate.find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(doc, i, 1.0) for doc in (1, 2, 3) for i in (1, 2)]
+
+
+def test_leaks_are_found_without_shuffling_texts(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
+    plan = decontaminate.find_items(docs, docs.withColumnRenamed("doc_id", "item_id"))._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(([^)]*), \d+\)", re.sub(r"#\d+L?", "", plan)) == ["doc_id, item_id"]
+    assert "SortMergeJoin" not in plan
+
+
 def test_neighbours_and_recall(spark):
     rng = np.random.default_rng(4)
     x = rng.standard_normal((1500, 32)).astype(np.float32)

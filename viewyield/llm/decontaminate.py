benchmark_leaks: verify documents where they are read

Symptom: Every document's text was shuffled by its id, only to verify the few documents that might hold a benchmark item.
Evidence: On 0.51 GB of documents, 568 MB were written to and read from shuffles (1.12 x input); 563 MB of that were the texts, for 6,928 candidate pairs.
Fix: The benchmark, which does not grow with the documents, is broadcast with its shingles. Each pair is verified in the task that reads the document, once, at the smallest hash both have. Only ids and shares are shuffled.
Effect: at 0.6 GB of input CPU 238 -> 246 s, shuffle 0.69 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 203 -> 34 MB; at 6 GB of input CPU 1783 -> 1581 s, shuffle 6.90 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 33 -> 40 s, peak JVM execution memory of a task 136 -> 36 MB; with hot keys, at 0.6 GB of input CPU 174 -> 151 s, shuffle 0.20 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 44 -> 34 MB.

@@ -71,18 +71,24 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
     ``docs`` has ``doc_id, text`` and ``items`` has ``item_id, text``. Null and
     empty texts are in no pair. Items shorter than a shingle are found where the
     document consists of exactly their words. Rows with equal ids are looked at
-    one by one, and the largest share counts.
+    one by one, and the largest share counts. ``items`` is broadcast: a benchmark
+    keeps its size however many documents there are.
     """
     items = with_words(items, "item_id")
-    hashed = with_words(docs, "doc_id").select("doc_id", F.explode(shingle_hashes(F.col("words"))).alias("shingle_hash"))
-    candidates = hashed.join(item_signatures(items, containment), "shingle_hash").select("doc_id", "item_id").distinct()
-    exact = items.select("item_id", shingles(F.col("words")).alias("item_shingles"))
-    held = (with_words(candidates.join(exact, "item_id").join(docs.select("doc_id", "text"), "doc_id"),
-                       "doc_id", "item_id", "item_shingles")
-            .withColumn("shared", F.size(F.array_intersect("item_shingles", shingles(F.col("words"))))))
-    share = F.col("shared") / F.size("item_shingles")
-    return (held.select("doc_id", "item_id", share.alias("containment")).where(F.col("containment") >= containment)
-            .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))
+    exact = items.select("item_id", shingle_hashes(F.col("words")).alias("item_hashes"), shingles(F.col("words")).alias("item_shingles"))
+    # As in with_words, the generator makes Spark hash a text once.
+    hashed = with_words(docs.where(F.col("doc_id").isNotNull()), "doc_id").select(
+        "doc_id", "words", F.explode(F.array(F.array_distinct(shingle_hashes(F.col("words"))))).alias("doc_hashes"))
+    # The items go to the documents, so a document is verified where it is read and its text is never shuffled.
+    hits = (hashed.select("*", F.explode("doc_hashes").alias("shingle_hash"))
+            .join(F.broadcast(item_signatures(items, containment)), "shingle_hash")
+            .join(F.broadcast(exact), "item_id"))
+    # Several hashes of a signature can hit; the smallest one that both have stands for the pair.
+    candidates = hits.where(F.col("shingle_hash") == F.array_min(F.array_intersect("item_hashes", "doc_hashes")))
+    share = F.size(F.array_intersect("item_shingles", shingles(F.col("words")))) / F.size("item_shingles")
+    return (candidates.select("doc_id", "item_id", share.alias("containment"))
+            .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
+            .where(F.col("containment") >= containment))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
